@@ -182,3 +182,8 @@ def event_count_narrowing_job(spark: SparkSession, tables_dir: str, start=MARCH_
             "funnel_events_of_signups"),
         F.coalesce(F.sum(F.when(known & (F.col("_cohort") == 1), F.col("_funnel"))), F.lit(0)).alias(
             "funnel_events_of_cohort"))
+
+
+def union_event_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cohortwise.sources.ingest import union_event_sources
+    return union_event_sources(_events(spark, tables_dir), read_table(spark, tables_dir, "app_users"))
