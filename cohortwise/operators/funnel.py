@@ -238,11 +238,11 @@ def sparse_step_times(events: DataFrame, steps=DEFAULT_STEPS) -> DataFrame:
     """One row per distinct step event (NULL users kept), its time in the column
     of its step and NULL in the others."""
     codes = [c for s in steps for c in sorted(step_codes(s))]
-    ev = events.where(F.col("event_type").isin(codes)).select("id", "user_id", "event_type", "created_at")
-    ev = ev.groupBy("id").agg(F.min(F.struct("created_at", "user_id", "event_type")).alias("_e"))
+    ev = dedupe_events(events.where(F.col("event_type").isin(codes))
+                       .select("id", "user_id", "event_type", "created_at", "received_at"))
     cols = step_time_columns(len(steps), "step")
-    return ev.select("id", F.col("_e.user_id").alias("user_id"), *[
-        F.when(step_condition(s, "_e.event_type"), F.col("_e.created_at")).alias(cols[k])
+    return ev.select("id", "user_id", *[
+        F.when(step_condition(s, "event_type"), F.col("created_at")).alias(cols[k])
         for k, s in enumerate(steps)])
 
 

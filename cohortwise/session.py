@@ -19,6 +19,7 @@ RECOMMENDED_CONF = {
     "spark.sql.files.maxPartitionBytes": "256MB",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 

@@ -120,8 +120,9 @@ def ingest_billing_exports(spark: SparkSession, tables_dir: str, output_dir: str
 def union_event_sources(events: DataFrame, users: DataFrame) -> DataFrame:
     """One event set: the log (one row per id, known user and type) plus signup
     (20) and workspace (60) events reshaped from the user table's timestamps."""
-    log = (events.where(F.col("user_id").isNotNull() & F.col("event_type").isNotNull())
-           .dropDuplicates(["id"]).select("user_id", "event_type", "created_at", F.lit("log").alias("source")))
+    known = events.where(F.col("user_id").isNotNull() & F.col("event_type").isNotNull())
+    log = dedupe_events(known.select(*USER_EVENTS.fieldNames())).select(
+        "user_id", "event_type", "created_at", F.lit("log").alias("source"))
     table = users.select("user_id", F.explode(F.array(
         F.struct(F.lit(20).alias("event_type"), F.col("created_at").alias("created_at")),
         F.struct(F.lit(60).alias("event_type"), F.col("workspace_created_at").alias("created_at")))).alias("_e"))
