@@ -187,3 +187,25 @@ def event_count_narrowing_job(spark: SparkSession, tables_dir: str, start=MARCH_
 def union_event_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from cohortwise.sources.ingest import union_event_sources
     return union_event_sources(_events(spark, tables_dir), read_table(spark, tables_dir, "app_users"))
+
+
+def funnel_conversion_forecast_job(spark: SparkSession, tables_dir: str, as_of=None,
+                                   start="2025-01-01", window_days: int = 7) -> DataFrame:
+    """Forecast final step counts of the entry days still inside their window on as_of.
+
+    Completion curves are learned from the entry days since start that were at
+    least window_days old on as_of.  Only events received by the end of as_of
+    are used, so an earlier as_of replays what the log held on that day (and
+    the forecast can be checked against what happened later).  as_of defaults
+    to the last day on which the log received events (one scalar aggregate).
+    """
+    from cohortwise.functions.dates import as_date, utc_date, utc_timestamp
+    from cohortwise.operators.forecast import forecast_young_cohorts
+
+    events = _events(spark, tables_dir)
+    if as_of is None:
+        as_of = events.agg(F.max(utc_date("received_at")).alias("d")).first()["d"]
+    last = f"{as_date(as_of).isoformat()} 23:59:59.999999"
+    events = events.where(F.col("received_at") <= utc_timestamp(last))
+    funnel = fn.event_funnel(events, FUNNEL_STEPS, f"{as_date(start).isoformat()} 00:00:00", last, window_days)
+    return forecast_young_cohorts(funnel, window_days, as_of, len(FUNNEL_STEPS))
