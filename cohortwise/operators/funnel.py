@@ -209,7 +209,7 @@ def first_ever_funnel(events: DataFrame, steps=DEFAULT_STEPS, start=None, end=No
     return later_step_times(tagged, anchors, len(steps), None)
 
 
-def user_first_step_times(events: DataFrame, steps=DEFAULT_STEPS, prefix: str = "step") -> DataFrame:
+def first_step_times(events: DataFrame, steps=DEFAULT_STEPS, prefix: str = "step") -> DataFrame:
     """One row per user with any step event: the earliest time of each step ever.
 
     Not a pivot: steps may overlap.  One combinable aggregate.

@@ -60,7 +60,7 @@ def version_intervals(subscriptions: DataFrame, amendments: DataFrame) -> DataFr
                        "start_amendment_type", "end", "end_amendment_type").distinct()
 
 
-def subscription_ranks(subscriptions: DataFrame) -> DataFrame:
+def subscription_rank(subscriptions: DataFrame) -> DataFrame:
     """Dense rank of each row within its account by (contract date, name), over
     all rows including deleted ones.  Spread over range partitions, so one
     large account does not land in one task."""
@@ -79,14 +79,21 @@ def _version_order() -> list[Column]:
             F.col("start").asc_nulls_last()]
 
 
+def version_date_rank() -> Column:
+    """Row number of a version among the subscription's versions starting on the same day."""
+    return F.row_number().over(Window.partitionBy("subscription_id", "start").orderBy(*_version_order()))
+
+
+def version_rank() -> Column:
+    """Row number among the rows of one (id, version), numbering repeated rows."""
+    return F.row_number().over(Window.partitionBy("id", "version").orderBy(*_version_order()))
+
+
 def with_version_ranks(rows: DataFrame) -> DataFrame:
     """version_date_rank within (subscription, start day); version_rank within
     (id, version).  Both groups hold the few rows of one subscription."""
-    order = _version_order()
-    by_day = Window.partitionBy("subscription_id", "start").orderBy(*order)
-    by_id = Window.partitionBy("id", "version").orderBy(*order)
-    return rows.withColumn("version_date_rank", F.row_number().over(by_day)) \
-        .withColumn("version_rank", F.row_number().over(by_id))
+    return rows.withColumn("version_date_rank", version_date_rank()) \
+        .withColumn("version_rank", version_rank())
 
 
 def version_date_ranks(subscriptions: DataFrame, amendments: DataFrame) -> DataFrame:
@@ -100,6 +107,39 @@ def _sorted_list(arr: Column, field: str) -> Column:
     return F.when(F.length(joined) > 0, joined)
 
 
+def versions_with_plans(versions: DataFrame, plans: DataFrame) -> DataFrame:
+    """Left join of versions to their plans (columns prefixed _pd_), keeping
+    versions that have none."""
+    return versions.join(plans, F.col("id") == F.col("_pd_version"), "left")
+
+
+def version_plan_totals() -> list[Column]:
+    """Per-version aggregates over joined plans: the sorted plan structs (for
+    the plans, billing_periods and discounts lists), plan_count, seats and
+    mrr_no_discount."""
+    plan = F.when(F.col("_pd_id").isNotNull(), F.struct(
+        F.col("_pd_name").alias("name"), F.col("_pd_period").alias("period"),
+        F.col("_pd_discounts").alias("discounts")))
+    return [F.array_sort(F.collect_list(plan)).alias("_plans"),
+            F.count("_pd_name").alias("plan_count"),
+            F.sum("_pd_quantity").alias("seats"),
+            F.sum("_pd_mrr").alias("mrr_no_discount")]
+
+
+def version_discount_totals() -> list[Column]:
+    """Per-version discount count and twelve times the discount impact; a
+    discount on two plans counts twice."""
+    return [F.sum("_pd_count").alias("discount_count"),
+            F.sum("_pd_x12").alias("_impact_x12")]
+
+
+def version_net_mrr() -> Column:
+    """Twelve times the version's net MRR: gross minus impact summed over its
+    plans, floored at zero for the version as a whole."""
+    net_x12 = F.sum(F.col("_pd_mrr") * F.lit(12) - F.col("_pd_x12"))
+    return F.when(net_x12 > 0, net_x12).otherwise(F.lit(0)).alias("_mrr_x12")
+
+
 def subscription_versions(subscriptions: DataFrame, amendments: DataFrame,
                           plan_discounts: DataFrame) -> DataFrame:
     """One row per version and amendment combination, with plans, seats, gross
@@ -110,7 +150,7 @@ def subscription_versions(subscriptions: DataFrame, amendments: DataFrame,
     NULL in the other metrics.  The zero floor applies to the version total.
     """
     rows = _version_amendment_rows(subscriptions, amendments)
-    ranks = subscription_ranks(subscriptions).select(F.col("id").alias("_rid"), "subscription_rank")
+    ranks = subscription_rank(subscriptions).select(F.col("id").alias("_rid"), "subscription_rank")
     rows = rows.join(ranks, F.col("id") == F.col("_rid"), "left").drop("_rid")
     pd = plan_discounts.select(F.col("subscription_id").alias("_pd_version"), F.col("charge_id").alias("_pd_id"),
                                F.col("name").alias("_pd_name"), F.col("quantity").alias("_pd_quantity"),
@@ -119,22 +159,11 @@ def subscription_versions(subscriptions: DataFrame, amendments: DataFrame,
                                F.col("discounts").alias("_pd_discounts"),
                                F.col("discount_count").alias("_pd_count"),
                                F.col("discount_impact_x12").alias("_pd_x12"))
-    joined = rows.join(pd, F.col("id") == F.col("_pd_version"), "left")
-    keys = [c for c in rows.columns]
-    plan = F.when(F.col("_pd_id").isNotNull(), F.struct(
-        F.col("_pd_name").alias("name"), F.col("_pd_period").alias("period"),
-        F.col("_pd_discounts").alias("discounts")))
-    net_x12 = F.sum(F.col("_pd_mrr") * F.lit(12) - F.col("_pd_x12"))
-    agg = joined.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(plan)).alias("_plans"),
-        F.count("_pd_name").alias("plan_count"),
-        F.sum("_pd_quantity").alias("seats"),
-        F.sum("_pd_mrr").alias("mrr_no_discount"),
-        F.sum("_pd_count").alias("discount_count"),
-        F.sum("_pd_x12").alias("_impact_x12"),
-        F.when(net_x12 > 0, net_x12).otherwise(F.lit(0)).alias("_mrr_x12"))
+    joined = versions_with_plans(rows, pd)
+    agg = joined.groupBy(*rows.columns).agg(
+        *version_plan_totals(), *version_discount_totals(), version_net_mrr())
     out = agg.select(
-        *keys, _sorted_list(F.col("_plans"), "name").alias("plans"), "plan_count", "seats",
+        *rows.columns, _sorted_list(F.col("_plans"), "name").alias("plans"), "plan_count", "seats",
         _sorted_list(F.col("_plans"), "period").alias("billing_periods"), "mrr_no_discount",
         _sorted_list(F.col("_plans"), "discounts").alias("discounts"), "discount_count",
         twelfths_to_double("_impact_x12").alias("discount_impacts"),
@@ -156,7 +185,12 @@ def subscription_version_changes(versions: DataFrame) -> DataFrame:
         "subscription_name", "subscription_id", "subscription_start", "subscription_end",
         F.col("account_id").alias("subscription_account_id"), "subscription_rank", "id", "status", "version",
         "start", "start_amendment_type", "end", "end_amendment_type", *NINE_METRICS, "previous_version_id")
-    joined = cur.join(prev, F.col("previous_version_id") == F.col("_prev_id"), "left")
+    return with_previous_version(cur, prev)
+
+
+def with_previous_version(current: DataFrame, previous: DataFrame) -> DataFrame:
+    """Left join on the predecessor pointer; a missing predecessor gives NULLs."""
+    joined = current.join(previous, F.col("previous_version_id") == F.col("_prev_id"), "left")
     return joined.drop("_prev_id", "previous_version_id")
 
 

@@ -48,7 +48,7 @@ def version_intervals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def subscription_ranks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sv.subscription_ranks(read_table(spark, tables_dir, "billing_subscription"))
+    return sv.subscription_rank(read_table(spark, tables_dir, "billing_subscription"))
 
 
 def version_date_ranks_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -103,7 +103,7 @@ def funnel_anchors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_first_step_times_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fn.user_first_step_times(_events(spark, tables_dir), FUNNEL_STEPS)
+    return fn.first_step_times(_events(spark, tables_dir), FUNNEL_STEPS)
 
 
 def sparse_step_times_job(spark: SparkSession, tables_dir: str) -> DataFrame:
