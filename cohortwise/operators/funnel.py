@@ -118,6 +118,21 @@ def first_at_or_after(tagged: DataFrame, starts: DataFrame, step: int, last_day:
     return later.unionByName(same_day).groupBy("user_id").agg(F.min("t").alias(out_col))
 
 
+def within_window(events: DataFrame, anchors: DataFrame, window_days: int) -> DataFrame:
+    """Events (with event_date) of anchored users at or after the anchor and at
+    most window_days calendar days after its date, beside anchor_time.
+
+    The day test is an equi join on (user_id, event_date) against each anchor's
+    window_days + 1 dates rather than a residual on user_id alone, so a very
+    active user is spread over one join key per day.
+    """
+    a_days = anchors.withColumn("_anchor_date", utc_date("anchor_time"))
+    days = a_days.select("user_id", "anchor_time", F.explode(
+        F.sequence(F.col("_anchor_date"), F.date_add("_anchor_date", window_days))).alias("event_date"))
+    return (events.join(days, ["user_id", "event_date"])
+            .where(F.col("created_at") >= F.col("anchor_time")))
+
+
 def later_step_times(tagged: DataFrame, anchors: DataFrame, n_steps: int,
                      window_days: int | None) -> DataFrame:
     """Funnel table from anchors: user_id, event1_time (the anchor), and for each
@@ -128,11 +143,7 @@ def later_step_times(tagged: DataFrame, anchors: DataFrame, n_steps: int,
     a = anchors.select("user_id", "anchor_time")
     later = _with_event_date(tagged.where(F.col("step") >= 2))
     if window_days is not None:
-        a_days = a.withColumn("_anchor_date", utc_date("anchor_time"))
-        days = a_days.select("user_id", "anchor_time", F.explode(
-            F.sequence(F.col("_anchor_date"), F.date_add("_anchor_date", window_days))).alias("event_date"))
-        hits = (later.join(days, ["user_id", "event_date"])
-                .where(F.col("created_at") >= F.col("anchor_time")))
+        hits = within_window(later, a, window_days)
         times = hits.groupBy("user_id").agg(*[
             F.min(F.when(F.col("step") == k, F.col("created_at"))).alias(cols[k - 1])
             for k in range(2, n_steps + 1)])
