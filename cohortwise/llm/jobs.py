@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.llm import (bottom_k_groups, cutting_stock, multiset_fingerprints, norm_pruned_search, patience_lines, piece_agenda,
+from cohortwise.llm import (bottom_k_groups, cutting_stock, merged_transforms, multiset_fingerprints, norm_pruned_search, patience_lines, piece_agenda,
                             positive_unlabelled, ranked_merges)
 from cohortwise.sources.tables import table_path
 
@@ -67,3 +67,8 @@ def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, labels = documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "labels"))
     weights = positive_unlabelled.learn(docs.where(~held_out), labels.where(~held_out))
     return positive_unlabelled.score(docs, weights).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_bytes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of all documents without strings of 100 bytes that occur earlier."""
+    return merged_transforms.drop_repeated_bytes(documents(spark, tables_dir)).drop("kept_text")

@@ -15,6 +15,23 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.parquet(at)
 
 
+def possibly_in(df: DataFrame, ids: DataFrame, id_col: str = "id") -> DataFrame:
+    """df with a column `possible`, which is false only where the id isn't among ids.
+
+    A bitmap of the ids' hashes is broadcast. It takes 8 MB however many ids there
+    are, so it lets more rows through as they grow, but a join after it moves only
+    those.
+    """
+    place = F.pmod(F.xxhash64(id_col), F.lit(1 << 26)) + 1
+    marks = (ids.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")))
+    asked = df.withColumns({"place": place}).withColumn("bucket", F.bitmap_bucket_number("place"))
+    bit = F.bitmap_bit_position("place")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
+    return asked.join(F.broadcast(marks), "bucket", "left").withColumn("possible", F.coalesce(is_set, F.lit(False))).drop("place", "bucket", "bits")
+
+
 def components(links: DataFrame, job: str) -> DataFrame:
     """The smallest node that each linked node reaches.
 
