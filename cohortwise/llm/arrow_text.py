@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 #: Text handled at once by a task; one longer text is still handled whole.
 SLICE_BYTES = 4 << 20
@@ -68,7 +69,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = S
             start = end
 
 
-def map_slices(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]], schema: str,
+def map_slices(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]], schema: str | StructType,
                text: str = "text") -> DataFrame:
     """Apply a function to bounded slices of df's rows; `make` builds it once in each task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

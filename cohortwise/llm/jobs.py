@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.llm import (bottom_k_groups, cutting_stock, merged_transforms, multiset_fingerprints, norm_pruned_search, patience_lines, piece_agenda,
-                            positive_unlabelled, ranked_merges)
+                            positive_unlabelled, ranked_merges, suffix_tree_scores)
 from cohortwise.sources.tables import table_path
 
 
@@ -72,3 +72,8 @@ def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_bytes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of all documents without strings of 100 bytes that occur earlier."""
     return merged_transforms.drop_repeated_bytes(documents(spark, tables_dir)).drop("kept_text")
+
+
+def suffix_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probabilities of all documents, learnt from four fifths of them."""
+    return suffix_tree_scores.suffix_scores(documents(spark, tables_dir), F.crc32(F.col("doc_id").cast("string")) % 5 == 1)

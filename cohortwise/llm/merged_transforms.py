@@ -191,7 +191,8 @@ def removed(texts: pa.Array, runs: pa.Array, length: int) -> Iterator[tuple[byte
         yield own[~gone].tobytes(), int(gone.sum()), int(np.count_nonzero(np.diff(np.append(False, gone).astype(np.int8)) == 1))
 
 
-def drop_repeated_bytes(df: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_bytes(df: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text",
+                        carried: list[str] | None = None) -> DataFrame:
     """Remove from each text all bytes within a string of `length` bytes that also starts earlier.
 
     Earlier means in a text with a smaller id, or before in the same text; strings
@@ -201,17 +202,20 @@ def drop_repeated_bytes(df: DataFrame, length: int = 100, id_col: str = "doc_id"
     counts as empty. A row without an id stays whole, and nothing is removed on its
     account. Rows with the same id and text are one document; those with the same id
     and different texts are told apart in an order of their own. Other columns are
-    left out, so their names can't clash.
+    left out, so their names can't clash; those named in carried come along in a
+    struct of that name.
     """
     if length % STEP or length < GRAM:
         raise ValueError(f"the length must be a multiple of {STEP} and at least {GRAM}")
-    docs = df.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    runs = repeated_runs(docs.where("id is not null"), length)
+    docs = df.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+                     *([F.struct(*carried).alias("carried")] if carried else []))
+    along = ["carried"] if carried else []
+    runs = repeated_runs(docs.where("id is not null").select("id", "text"), length)
     lists = runs.groupBy("id").agg(F.collect_list(F.struct("place", "windows")).alias("runs"))
     asked = possibly_in(docs, runs.select("id"))
-    touched = asked.where("possible").select("id", "text").join(lists, "id", "left")
+    touched = asked.where("possible").select("id", "text", *along).join(lists, "id", "left")
     whole = asked.where("not possible").select("id", F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
-                                               F.lit(0).cast("long").alias("n_spans"), F.sha2("text", 256).alias("kept_sha256"), F.col("text").alias("kept_text"))
+                                               F.lit(0).cast("long").alias("n_spans"), F.sha2("text", 256).alias("kept_sha256"), F.col("text").alias("kept_text"), *along)
 
     def make():
         def each(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -219,9 +223,9 @@ def drop_repeated_bytes(df: DataFrame, length: int = 100, id_col: str = "doc_id"
             return pa.record_batch({
                 "id": batch.column("id"), "n_bytes": pa.array([len(k) + g for k, g in zip(kept, gone)], pa.int64()), "n_removed": pa.array(gone, pa.int64()),
                 "n_spans": pa.array(spans, pa.int64()), "kept_sha256": pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string()),
-                "kept_text": pa.array([k.decode(errors="ignore") for k in kept], pa.string())})
+                "kept_text": pa.array([k.decode(errors="ignore") for k in kept], pa.string()), **{c: batch.column(c) for c in along}})
 
         return each
 
-    rest = map_slices(touched, make, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
+    rest = map_slices(touched, make, whole.schema)
     return whole.unionByName(rest).withColumnRenamed("id", id_col)

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortwise.llm.arrow_text import map_slices, slices, span_hash, words
 
@@ -132,4 +133,4 @@ def score(df: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col:
         return each
 
     rows = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return map_slices(rows, make, f"id {rows.schema['id'].dataType.simpleString()}, score double").withColumnRenamed("id", id_col)
+    return map_slices(rows, make, T.StructType([rows.schema["id"], T.StructField("score", T.DoubleType())])).withColumnRenamed("id", id_col)
