@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,9 @@ from cohortwise.llm.arrow_text import map_slices
 from cohortwise.llm.word_cache import WordCache
 from cohortwise.session import new_work_dir
 
-#: Lengths are told apart in so many steps of the width, which bounds the linear program.
-STEPS = 512
+#: Lengths are told apart in so many steps of the width, which bounds the linear program: finer steps
+#: pad a little less (1 % at best), but its time grows with about the fourth power of their number.
+STEPS = 128
 #: The size of pieces that fill a sequence, apart from rests that nearly do.
 FULL = STEPS + 1
 
@@ -89,50 +91,65 @@ def token_pieces(df: DataFrame, tokenizer: str, width: int, end_id: int, divider
     return map_slices(df, make, f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long, size long, place long, task long")
 
 
-def best_pattern(prices: np.ndarray, sizes: np.ndarray, room: int) -> tuple[float, np.ndarray]:
-    """The most valuable multiset of sizes that fits in the room, by dynamic programming."""
+def best_patterns(prices: np.ndarray, sizes: np.ndarray, room: int) -> Iterator[tuple[float, np.ndarray]]:
+    """For each size the most valuable multiset of sizes that holds it and fits in the room, the best first.
+
+    One run of the knapsack's dynamic program serves them all.
+    """
     best, last = np.zeros(room + 1), np.full(room + 1, -1)
     for space in range(int(sizes[0]), room + 1):
         fits = np.searchsorted(sizes, space, "right")
         values = prices[:fits] + best[space - sizes[:fits]]
         k = int(values.argmax())
         best[space], last[space] = (values[k], k) if values[k] > best[space - 1] else (best[space - 1], -1)
-    pattern, space = np.zeros(len(sizes)), room
-    while space > 0:
-        if last[space] < 0:
-            space -= 1
-        else:
-            pattern[last[space]] += 1
-            space -= sizes[last[space]]
-    return float(best[room]), pattern
+    values = prices + best[room - sizes]
+    for first in np.argsort(-values, kind="stable"):
+        pattern, space = np.zeros(len(sizes)), room - sizes[first]
+        pattern[first] = 1
+        while space > 0:
+            if last[space] < 0:
+                space -= 1
+            else:
+                pattern[last[space]] += 1
+                space -= sizes[last[space]]
+        yield float(values[first]), pattern
 
 
 def column_generation(sizes: np.ndarray, demand: np.ndarray, room: int, slack: float = 0.002) -> tuple[np.ndarray, np.ndarray]:
     """Patterns and how often to cut each, to meet the demand with the fewest sequences.
 
     The linear program starts from patterns of a single size. Its dual prices
-    give the pattern that would help most, which enters the basis, until no
-    pattern is worth over 1 + slack: the result is then within that factor of the optimum.
+    give the patterns that would help most, which enter the basis, until no
+    pattern is worth over 1 + slack or the sequences are that close to full: the
+    result is then within that factor of the optimum.
     """
     columns = np.diag(np.floor(room / sizes))
     inverse = np.diag(1 / np.diag(columns))
     amounts = demand / np.diag(columns)
-    for _ in range(40 * len(sizes)):
-        prices = inverse.sum(axis=0)
-        value, pattern = best_pattern(np.maximum(prices, 0), sizes, room)
-        if value <= 1 + slack:
+    least = demand @ sizes / room  # no plan has fewer sequences than the demand fills
+    for _ in range(20 * len(sizes)):
+        if amounts.sum() <= (1 + slack) * least:
+            break
+        entered = 0
+        for value, pattern in best_patterns(np.maximum(inverse.sum(axis=0), 0), sizes, room):
+            if value <= 1 + slack:
+                break
+            if inverse.sum(axis=0) @ pattern <= 1 + slack:
+                continue  # an earlier one has changed the prices
+            entered += 1
+            change = inverse @ pattern
+            possible = change > 1e-9
+            ratio = np.full(len(sizes), np.inf)
+            ratio[possible] = amounts[possible] / change[possible]
+            leaves = int(ratio.argmin())
+            amounts = np.maximum(amounts - ratio[leaves] * change, 0)
+            amounts[leaves] = ratio[leaves]
+            row = inverse[leaves] / change[leaves]
+            inverse -= np.outer(change, row)
+            inverse[leaves] = row
+            columns[:, leaves] = pattern
+        if not entered:
             break
-        change = inverse @ pattern
-        possible = change > 1e-9
-        ratio = np.full(len(sizes), np.inf)
-        ratio[possible] = amounts[possible] / change[possible]
-        leaves = int(ratio.argmin())
-        amounts = np.maximum(amounts - ratio[leaves] * change, 0)
-        amounts[leaves] = ratio[leaves]
-        row = inverse[leaves] / change[leaves]
-        inverse -= np.outer(change, row)
-        inverse[leaves] = row
-        columns[:, leaves] = pattern
     return columns, amounts
 
 

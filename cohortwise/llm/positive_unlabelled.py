@@ -14,7 +14,7 @@ from cohortwise.llm.arrow_text import map_slices, slices, span_hash, words
 WEIGHTS = 1 << 18
 AFFIX = 4
 #: The most texts of each kind that are fetched to learn from.
-TOXIC_TEXTS, UNLABELLED_TEXTS = 4_000, 16_000
+TOXIC_TEXTS, UNLABELLED_TEXTS = 2_500, 8_000
 
 
 def features(texts: pa.Array, kept: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -30,9 +30,9 @@ def features(texts: pa.Array, kept: np.ndarray | None = None) -> tuple[np.ndarra
 
 
 def learning_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """features() of many texts, a few megabytes at a time."""
-    found, counts = zip(*(features(b.column("text")) for b in slices([pa.record_batch({"text": texts})])))
-    return np.concatenate(found), np.concatenate(counts)
+    """features() of many texts, a megabyte at a time."""
+    parts = [(found.astype(np.int32), counts) for b in slices([pa.record_batch({"text": texts})], limit=1 << 20) for found, counts in [features(b.column("text"))]]
+    return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

@@ -67,14 +67,14 @@ def test_packed_pieces_hold_every_id_once(odd_documents, tokenizers_dir):
 
 def test_plan_uses_up_the_histogram_with_little_waste():
     rng = np.random.default_rng(3)
-    histogram = Counter(np.minimum(rng.lognormal(4, 1, 20_000).astype(int) + 1, 512).tolist())
+    histogram = Counter(np.minimum(rng.lognormal(3, 1, 20_000).astype(int) + 1, 128).tolist())
     plan = cutting_plan(histogram)
     used = Counter()
     for pattern, times in plan:
-        assert sum(s * n for s, n in pattern.items()) <= 512
+        assert sum(s * n for s, n in pattern.items()) <= 128
         used.update({s: n * times for s, n in pattern.items()})
     assert used == histogram
-    assert sum(t for _, t in plan) <= 1.01 * sum(s * n for s, n in histogram.items()) / 512 + 1
+    assert sum(t for _, t in plan) <= 1.01 * sum(s * n for s, n in histogram.items()) / 128 + 1
 
 
 def test_no_documents(no_documents, tokenizers_dir):
