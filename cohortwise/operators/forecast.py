@@ -103,8 +103,12 @@ def forecast_young_cohorts(funnel: DataFrame, window_days: int, as_of, n_steps:
              .withColumn("days_observed", F.datediff(as_of_date, F.col("entry_date")))
              .fillna(0, ["observed"]))
     joined = cells.join(factors.withColumnRenamed("day", "days_observed"), ["level", "days_observed"], "left")
-    expected_rest = (F.col("entrants") * F.coalesce(F.col("final_rate"), F.lit(0.0))
-                     * (F.lit(1.0) - F.coalesce(F.col("completion"), F.lit(1.0))))
+    # Only entrants who have not reached the level yet can still do so.
+    rate = F.coalesce(F.col("final_rate"), F.lit(0.0))
+    completion = F.coalesce(F.col("completion"), F.lit(1.0))
+    not_yet = F.lit(1.0) - rate * completion
+    expected_rest = F.when(not_yet > 0, (F.col("entrants") - F.col("observed")) * rate * (F.lit(1.0) - completion)
+                           / not_yet).otherwise(F.lit(0.0))
     cell = joined.select("entry_date", "days_observed", "level", "observed",
                          (F.col("observed") + expected_rest).alias("forecast"))
     wide = cell.groupBy("entry_date", "days_observed").agg(
@@ -112,6 +116,10 @@ def forecast_young_cohorts(funnel: DataFrame, window_days: int, as_of, n_steps:
           for k in range(1, n_steps + 1)],
         *[F.max(F.when(F.col("level") == k, F.col("forecast"))).alias(f"forecast_event_{k}_count")
           for k in range(1, n_steps + 1)])
+    # A level counts users who also reached all levels before it.
+    for k in range(2, n_steps + 1):
+        wide = wide.withColumn(f"forecast_event_{k}_count",
+                               F.least(f"forecast_event_{k - 1}_count", f"forecast_event_{k}_count"))
     return wide.withColumn(
         "forecast_conversion_rate",
         F.when(F.col("event_1_count") > 0,

@@ -197,14 +197,15 @@ def funnel_conversion_forecast_job(spark: SparkSession, tables_dir: str, as_of=N
     least window_days old on as_of.  Only events received by the end of as_of
     are used, so an earlier as_of replays what the log held on that day (and
     the forecast can be checked against what happened later).  as_of defaults
-    to the last day on which the log received events (one scalar aggregate).
+    to the day by which 99 % of the log had arrived (one scalar aggregate), so
+    that a few stragglers can't move it past every open window.
     """
     from cohortwise.functions.dates import as_date, utc_date, utc_timestamp
     from cohortwise.operators.forecast import forecast_young_cohorts
 
     events = _events(spark, tables_dir)
     if as_of is None:
-        as_of = events.agg(F.max(utc_date("received_at")).alias("d")).first()["d"]
+        as_of = events.agg(F.percentile_approx(utc_date("received_at"), 0.99).alias("d")).first()["d"]
     last = f"{as_date(as_of).isoformat()} 23:59:59.999999"
     events = events.where(F.col("received_at") <= utc_timestamp(last))
     funnel = fn.event_funnel(events, FUNNEL_STEPS, f"{as_date(start).isoformat()} 00:00:00", last, window_days)

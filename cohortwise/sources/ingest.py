@@ -61,13 +61,16 @@ def ingest_user_events(spark: SparkSession, raw: DataFrame, output_dir: str) ->
     """Validate, deduplicate and store the event log.
 
     Writes <output_dir>/events (partitioned by event_date, merged by id) and
-    <output_dir>/quarantine (unusable rows with their reason); returns the
+    <output_dir>/quarantine (unusable rows of all deliveries with their reason); returns the
     clean table as stored.
     """
     validate_schema(raw, USER_EVENTS, "user_events")
     raw = raw.select(*USER_EVENTS.fieldNames())
     rejected = raw.withColumn("reason", event_rejection_reason()).where(F.col("reason").isNotNull())
-    rejected.write.mode("overwrite").parquet(f"{output_dir}/quarantine")
+    quarantine = f"{output_dir}/quarantine"
+    if _exists(spark, quarantine):  # a repeated delivery adds nothing
+        rejected = rejected.exceptAll(spark.read.parquet(quarantine))
+    rejected.write.mode("append").parquet(quarantine)
     merge_events_by_id(spark, clean_events(raw), f"{output_dir}/events")
     return spark.read.parquet(f"{output_dir}/events").select(*CLEAN_EVENT_COLUMNS)
 

@@ -65,7 +65,9 @@ def brute_force(rows):
         for k in range(1, 5):
             seen = sum(1 for r in cohort if reach(r, k) is not None and reach(r, k) <= age)
             completion, rate = factors[(k, age)]
-            out[(day, k)] = (seen, seen + n * rate * (1 - completion))
+            not_yet = 1 - rate * completion
+            forecast = seen + ((n - seen) * rate * (1 - completion) / not_yet if not_yet else 0)
+            out[(day, k)] = (seen, min(forecast, out[(day, k - 1)][1]) if k > 1 else forecast)
     return out
 
 
@@ -84,6 +86,14 @@ def test_forecast_matches_brute_force(spark):
             assert r[f"forecast_event_{k}_count"] == pytest.approx(forecast)
 
 
+def test_forecast_never_exceeds_entrants_or_rises(spark, data_root):
+    rows = funnel_conversion_forecast_job(spark, f"{data_root}/sf0.01").collect()
+    assert rows
+    for r in rows:
+        counts = [r[f"forecast_event_{k}_count"] for k in range(1, 5)]
+        assert counts[0] == r["event_1_count"] and counts == sorted(counts, reverse=True)
+
+
 def synthetic_log(seed: int = 7):
     """Signups over 40 days; each later step follows within 0..4 days with fixed odds."""
     rng = random.Random(seed)
