@@ -19,7 +19,7 @@ GRAM = 20
 STEP = 4
 #: Segments in one merge, on average, and in one shard of it.
 MERGE, SHARD = 6_000, 2_000
-SLICE = 2 << 20
+SLICE = 1 << 20
 #: A segment's place is its start within the text below this bit, and above it a few bits of the text's hash.
 PLACE = 40
 
