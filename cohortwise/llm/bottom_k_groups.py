@@ -96,6 +96,48 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int,
     return map_slices(both, make, f"a {kind}, b {kind}", text="a_text")
 
 
+def still_possible(members: DataFrame, texts: DataFrame, width: int, percent: int, job: str) -> DataFrame:
+    """Pairs (a, b) with different labels that met the same centre and may be linked. members: centre, id, label.
+
+    Only what sets texts apart from their centre is compared. Of two linked texts in
+    different groups one is not linked with the centre, so it differs more from the centre
+    than from the other text. Both then differ from the centre in some of the same
+    shingles, and how many follows from the sizes. As that many must be left from the first
+    common one on, it is among the rarest, which few of a large group of copies share.
+    """
+    several = members.groupBy("centre").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("centre")
+    members = stored(members.join(several, "centre"), job)
+    asked = members.select("id").unionByName(members.select(F.col("centre").alias("id"))).distinct()
+
+    def make():
+        def each(batch: pa.RecordBatch) -> pa.RecordBatch:
+            values, counts = shingle_sets(batch.column("text"), width)
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(values.view(np.int64)))
+            return pa.record_batch([batch.column("id"), lists], ["id", "shingles"])
+
+        return each
+
+    sets = stored(map_slices(texts.join(asked, "id", "left_semi"), make, f"id {texts.schema['id'].dataType.simpleString()}, shingles array<long>"), job)
+    centres = sets.select(F.col("id").alias("centre"), F.col("shingles").alias("others"))
+    # rows with the same id and different texts are told apart by the hash of their difference
+    differences = (members.join(sets, "id").join(centres, "centre")
+                   .withColumn("apart", F.array_union(F.array_except("shingles", "others"), F.array_except("others", "shingles")))
+                   .select("centre", "id", "label", F.size("shingles").alias("n"), F.size("apart").alias("differ"),
+                           F.xxhash64("apart").alias("version"), F.explode("apart").alias("shingle")))
+    differences = stored(differences, job)
+    shared = differences.groupBy("centre", "shingle").agg(F.count("*").alias("held")).where("held > 1")
+    rarest_last = Window.partitionBy("centre", "id", "version").orderBy(F.desc("held"), "shingle")
+    slack = 100 - percent
+    ranked = (differences.join(shared, ["centre", "shingle"]).withColumn("left", F.dense_rank().over(rarest_last))
+              .where(percent * (F.col("differ") - F.col("left")) <= slack * F.col("n")))
+    x, y = ranked.alias("x"), ranked.alias("y")
+    low = F.least("x.n", "y.n")
+    return (x.join(y, (F.col("x.centre") == F.col("y.centre")) & (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") < F.col("y.label"))
+                   & (100 * low >= percent * F.greatest("x.n", "y.n"))
+                   & (percent * (F.col("x.differ") + F.col("y.differ") - 2 * F.least("x.left", "y.left")) <= slack * low))
+            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+
+
 def near_duplicates(df: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group texts whose sets of word shingles are similar, directly or through others.
 
@@ -107,8 +149,8 @@ def near_duplicates(df: DataFrame, width: int = 5, percent: int = 80, id_col: st
     Texts with equal sets count once. Others meet in inverted lists of the values
     that their sketches retain. In each list all members are first compared with
     the one that has most company in all its lists, which joins large groups of
-    copies without comparing all their pairs; then whatever is still apart
-    is compared. A text without words is linked with nothing. A row without an id
+    copies without comparing all their pairs; what is still apart is then
+    compared where it differs from that member in the same rare shingles. A text without words is linked with nothing. A row without an id
     belongs to the group of equal texts, if any, and else is kept. Other columns are
     left out, so their names can't clash.
     """
@@ -118,27 +160,20 @@ def near_duplicates(df: DataFrame, width: int = 5, percent: int = 80, id_col: st
     known = sets.where("n > 0 and id is not null")
     nodes = known.groupBy("key").agg(F.min(F.struct("id", "n", "sketch")).alias("x")).select("key", "x.*")
 
-    entries = nodes.select("id", "n", F.explode(F.array_distinct(runs(F.col("sketch")))).alias("run"))
+    entries = nodes.select("id", F.explode(F.array_distinct(runs(F.col("sketch")))).alias("run"))
     held = entries.withColumn("held", F.count("*").over(Window.partitionBy("run"))).where("held > 1")
     held = stored(held, job)
     company = held.groupBy("id").agg(F.sum("held").alias("company"))
-    lists = held.join(company, "id").select("run", "id", "n", F.struct("company", "id").alias("rank"))
-    centres = lists.groupBy("run").agg(F.max("rank").alias("centre"))
-    first = (lists.join(centres, "run").select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"))
-             .where("a <> b").distinct())
+    lists = held.join(company, "id").select("run", "id", F.struct("company", "id").alias("rank"))
+    centres = lists.groupBy("run").agg(F.max("rank").alias("centre")).select("run", "centre.id").withColumnRenamed("id", "centre")
+    met = stored(lists.join(centres, "run").where("id <> centre").select("centre", "id").distinct(), job)
+    first = met.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
     texts = stored(docs.join(company.select("id"), "id", "left_semi"), job)
     links = stored(confirmed(first, nodes, texts, width, percent), job)
     labels = components(links, job)
 
-    # what shares a list but no group yet; sizes too far apart can't reach the threshold
-    apart = (held.join(labels.withColumnRenamed("node", "id"), "id", "left").select("run", "id", "n", F.coalesce("label", "id").alias("label")))
-    mixed = apart.groupBy("run").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("run")
-    apart = stored(apart.join(mixed, "run"), job)
-    x, y = apart.alias("x"), apart.alias("y")
-    rest = (x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.label") < F.col("y.label"))
-                   & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")))
-            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
-    rest = rest.join(first.select(F.col("a").alias("a"), F.col("b").alias("b")), ["a", "b"], "left_anti")
+    members = met.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("label", F.coalesce("label", "id"))
+    rest = still_possible(members, texts, width, percent, job).join(first, ["a", "b"], "left_anti")
     more = stored(confirmed(rest, nodes, texts, width, percent), job)
     if not more.isEmpty():
         labels = components(links.unionByName(more), job)

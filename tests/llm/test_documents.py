@@ -41,20 +41,40 @@ def texts_of(df):
     return [(r.doc_id, r.text or "") for r in df.select("doc_id", "text").collect()]
 
 
-@pytest.mark.parametrize("width, percent", [(3, 85), (5, 80)])
-def test_near_duplicates_find_every_link(copies, width, percent):
+def check_groups(docs, width, percent):
     sets, group = {}, {}
-    for i, t in texts_of(copies.where("doc_id is not null")):
+    for i, t in texts_of(docs.where("doc_id is not null")):
         w = t.encode().lower().split()
         sets[i] = {tuple(w[k: k + width]) for k in range(max(len(w) - width + 1, 1))} if w else set()
         group[i] = i
     for i, a in sets.items():
         for j, b in sets.items():
-            if i < j and a and 100 * len(a & b) >= percent * len(a | b):
+            if i < j and a and group[i] != group[j] and 100 * len(a & b) >= percent * len(a | b):
                 low, high = sorted((group[i], group[j]))
                 group = {k: low if g == high else g for k, g in group.items()}
-    got = near_duplicates(copies, width, percent).where("doc_id is not null").collect()
+    got = near_duplicates(docs, width, percent).where("doc_id is not null").collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
+    return set(group.values())
+
+
+@pytest.mark.parametrize("width, percent", [(3, 85), (5, 80)])
+def test_near_duplicates_find_every_link(copies, width, percent):
+    check_groups(copies, width, percent)
+
+
+def test_near_duplicates_link_copies_that_left_their_centre(spark):
+    """Copies of one made-up text with up to 12 edits, many of them edited further: links join some that are far from the text itself."""
+    rng = random.Random(8)
+    texts = [sentence(rng, 150).split()]
+    for k in range(250):
+        words = list(texts[0] if k < 150 else rng.choice(texts))
+        for _ in range(rng.randint(1, 12 if k < 150 else 4)):
+            at = rng.randrange(len(words))
+            words[at: at + rng.randint(0, 2)] = [f"new{rng.randrange(500)}"] * rng.randint(0, 1)
+        texts.append(words)
+    rng.shuffle(texts)
+    rows = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(texts)], "doc_id long, text string").repartition(4)
+    assert 5 < len(check_groups(rows, 3, 85)) < 200
 
 
 def test_repeated_bytes_are_those_that_start_earlier(copies):
