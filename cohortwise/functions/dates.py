@@ -8,6 +8,7 @@ zone.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -89,7 +90,13 @@ def entry_period(ts, grain: str) -> Column:
     return timeframe(ts, grain)
 
 
-def past_window(anchor, window_days: int, as_of) -> Column:
-    """True once the anchor is more than window_days calendar days before as_of."""
+def past_window(anchor, window: int | Callable[[Column], Column], as_of) -> Column:
+    """True once the anchor is more than `window` calendar days before as_of.
+
+    A window given as a predicate on the days since the anchor is past where it
+    doesn't hold for as_of.  That includes days before it first holds, so give the
+    last day as a number where a window begins later than the entry.
+    """
     as_of_date = F.lit(as_date(as_of)) if not isinstance(as_of, Column) else as_of
-    return F.datediff(as_of_date, utc_date(anchor)) > F.lit(window_days)
+    days = F.datediff(as_of_date, utc_date(anchor))
+    return ~window(days) if callable(window) else days > F.lit(window)

@@ -18,6 +18,7 @@ Scale notes
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,8 @@ from cohortwise.operators.events import (
 )
 
 DEFAULT_STEPS = (20, 60, 44, 0)
+# Codes that the names of a funnel may have before they are joined instead of pushed to the scan.
+MAX_PUSHED_CODES = 1_000
 
 
 def step_time_columns(n_steps: int, prefix: str = "event", suffix: str = "_time") -> list[str]:
@@ -92,30 +95,34 @@ def _with_event_date(tagged: DataFrame) -> DataFrame:
     return tagged.withColumn("event_date", utc_date("created_at"))
 
 
-def first_at_or_after(tagged: DataFrame, starts: DataFrame, step: int, last_day: str | None,
-                      out_col: str) -> DataFrame:
+def first_at_or_after(tagged: DataFrame, starts: DataFrame, step: int, last_day: str, out_col: str) -> DataFrame:
     """Per user: earliest created_at of `step` events at or after the user's `start`
-    instant and, when last_day is given, on or before that date column.
+    instant and on or before the date column last_day.
 
-    starts: user_id, start[, <last_day>].  Returns user_id, out_col (users
+    starts: user_id, start, <last_day>.  Returns user_id, out_col (users
     without a match are absent).
     """
     ev = _with_event_date(tagged.where(F.col("step") == step))
     s = starts.where(F.col("start").isNotNull()).withColumn("_start_date", utc_date("start"))
-    if last_day is not None:
-        days = s.select("user_id", "start",
-                        F.explode(F.sequence(F.col("_start_date"), F.col(last_day))).alias("event_date"))
-        hits = ev.join(days, ["user_id", "event_date"]).where(F.col("created_at") >= F.col("start"))
-        return hits.groupBy("user_id").agg(F.min("created_at").alias(out_col))
-    # Unbounded: per-day minima for the days after the start day, raw events on the start day.
-    daily = ev.groupBy("user_id", "event_date").agg(F.min("created_at").alias("t"))
-    later = (daily.join(s.select("user_id", "_start_date"), "user_id")
-             .where(F.col("event_date") > F.col("_start_date")).select("user_id", "t"))
-    same_day = (ev.join(s.select("user_id", "start", F.col("_start_date").alias("event_date")),
-                        ["user_id", "event_date"])
-                .where(F.col("created_at") >= F.col("start"))
-                .select("user_id", F.col("created_at").alias("t")))
-    return later.unionByName(same_day).groupBy("user_id").agg(F.min("t").alias(out_col))
+    days = s.select("user_id", "start",
+                    F.explode(F.sequence(F.col("_start_date"), F.col(last_day))).alias("event_date"))
+    hits = ev.join(days, ["user_id", "event_date"]).where(F.col("created_at") >= F.col("start"))
+    return hits.groupBy("user_id").agg(F.min("created_at").alias(out_col))
+
+
+def since_anchor(events: DataFrame, anchors: DataFrame) -> DataFrame:
+    """user_id, anchor_time, step and created_at of the events that can be a user's first of a step at or after the anchor.
+
+    On the anchor's own day these are the raw events; of each later day only the
+    earliest of each step is needed.  All steps share one pass.
+    """
+    a = anchors.select("user_id", "anchor_time", utc_date("anchor_time").alias("_anchor_date"))
+    daily = events.groupBy("user_id", "step", "event_date").agg(F.min("created_at").alias("created_at"))
+    later = daily.join(a, "user_id").where(F.col("event_date") > F.col("_anchor_date"))
+    same_day = (events.join(a.withColumnRenamed("_anchor_date", "event_date"), ["user_id", "event_date"])
+                .where(F.col("created_at") >= F.col("anchor_time")))
+    columns = ["user_id", "anchor_time", "step", "created_at"]
+    return later.select(columns).unionByName(same_day.select(columns))
 
 
 def within_window(events: DataFrame, anchors: DataFrame, window_days: int) -> DataFrame:
@@ -133,24 +140,22 @@ def within_window(events: DataFrame, anchors: DataFrame, window_days: int) -> Da
             .where(F.col("created_at") >= F.col("anchor_time")))
 
 
-def later_step_times(tagged: DataFrame, anchors: DataFrame, n_steps: int,
-                     window_days: int | None) -> DataFrame:
+def later_step_times(tagged: DataFrame, anchors: DataFrame, n_steps: int, window_days: int | None,
+                     counts_on: Callable[[Column], Column] | None = None) -> DataFrame:
     """Funnel table from anchors: user_id, event1_time (the anchor), and for each
     later step the earliest time at or after the anchor, within window_days
-    calendar days of it when given.  Later steps are compared with the anchor
-    only, not with each other."""
+    calendar days of it when given, and on a day for whose distance from it
+    counts_on holds.  Later steps are compared with the anchor only, not with
+    each other."""
     cols = step_time_columns(n_steps)
     a = anchors.select("user_id", "anchor_time")
     later = _with_event_date(tagged.where(F.col("step") >= 2))
-    if window_days is not None:
-        hits = within_window(later, a, window_days)
-        times = hits.groupBy("user_id").agg(*[
-            F.min(F.when(F.col("step") == k, F.col("created_at"))).alias(cols[k - 1])
-            for k in range(2, n_steps + 1)])
-    else:
-        starts = a.select("user_id", F.col("anchor_time").alias("start"))
-        per_step = [first_at_or_after(tagged, starts, k, None, cols[k - 1]) for k in range(2, n_steps + 1)]
-        times = reduce(lambda x, y: x.join(y, "user_id", "full"), per_step)
+    hits = since_anchor(later, a) if window_days is None else within_window(later, a, window_days)
+    if counts_on is not None:
+        hits = hits.where(counts_on(days_between("anchor_time", "created_at")))
+    times = hits.groupBy("user_id").agg(*[
+        F.min(F.when(F.col("step") == k, F.col("created_at"))).alias(cols[k - 1])
+        for k in range(2, n_steps + 1)])
     out = a.join(times, "user_id", "left")
     return out.select("user_id", F.col("anchor_time").alias(cols[0]), *cols[1:])
 
@@ -187,6 +192,31 @@ def event_funnel(events: DataFrame, steps=DEFAULT_STEPS, start=None, end=None,
     return later_step_times(tagged, anchors, len(steps), window_days)
 
 
+def conditional_funnel(events: DataFrame, steps, enters: Column, counts_on: Callable[[Column], Column]) -> DataFrame:
+    """The funnel for any condition on entry and on the conversion window.
+
+    enters is a predicate on created_at: a user's first step-1 event that meets it
+    is the anchor.  counts_on takes the calendar days since the anchor and says
+    whether a later step counts, for example lambda days: days.between(1, 7).
+    """
+    tagged = tag_steps(events, steps)
+    anchors = (tagged.where((F.col("step") == 1) & enters).groupBy("user_id")
+               .agg(F.min("created_at").alias("anchor_time")))
+    return later_step_times(tagged, anchors, len(steps), None, counts_on)
+
+
+def codes_of_names(names: DataFrame, step_names) -> list[frozenset] | None:
+    """The event codes of each step, or None when a step is a predicate or too many codes match."""
+    if any(isinstance(s, Column) for s in step_names):
+        return None
+    wanted = [frozenset(s) if isinstance(s, (list, tuple, set, frozenset)) else frozenset([s]) for s in step_names]
+    found = (names.where(F.col("event_name").isin(list(frozenset().union(*wanted))) & F.col("enum").isNotNull())
+             .select("enum", "event_name").limit(MAX_PUSHED_CODES + 1).collect())
+    if len(found) > MAX_PUSHED_CODES:
+        return None
+    return [frozenset(r["enum"] for r in found if r["event_name"] in s) for s in wanted]
+
+
 def named_event_funnel(events: DataFrame, names: DataFrame, step_names, start, end,
                        window_days: int | None = None) -> DataFrame:
     """The funnel with steps chosen by event name through the code lookup.
@@ -194,18 +224,16 @@ def named_event_funnel(events: DataFrame, names: DataFrame, step_names, start, e
     Names compare exactly; a name held by several codes matches all of them and
     unknown codes match nothing.  The entry range is on UTC dates, inclusive.
     Each step may also be given as a list of names or a Column predicate.
+    Names are looked up first, so that the scan reads only events with their codes.
     """
-    lookup = names.select("enum", "event_name")
-    specs = []
-    for s in step_names:
-        if isinstance(s, Column):
-            specs.append(s)
-        elif isinstance(s, (list, tuple, set, frozenset)):
-            specs.append(F.col("event_name").isin(list(s)))
-        else:
-            specs.append(F.col("event_name") == F.lit(s))
-    named = with_event_names(events.select("user_id", "event_type", "created_at"), lookup)
-    tagged = tag_steps(named, specs)
+    codes = codes_of_names(names, step_names)
+    if codes is not None:
+        tagged = tag_steps(events, codes)
+    else:
+        specs = [s if isinstance(s, Column) else F.col("event_name").isin(list(s)) if isinstance(s, (list, tuple, set, frozenset))
+                 else F.col("event_name") == F.lit(s) for s in step_names]
+        named = with_event_names(events.select("user_id", "event_type", "created_at"), names.select("enum", "event_name"))
+        tagged = tag_steps(named, specs)
     lo, hi = _window_bounds(start, end, window_days, by_date=True)
     tagged = _prune(tagged, lo, hi)
     anchors = funnel_anchors(tagged, start, end, by_date=True)
@@ -308,7 +336,8 @@ def funnel_window_sweep(events: DataFrame, steps=DEFAULT_STEPS, start=None, end=
     The funnel at the widest window gives each step's smallest day offset from
     the anchor; step k is reached at window w when the offsets of steps 2..k are
     all <= w.  Each user row is expanded to max_window + 1 windows inside the
-    aggregation stage, so only per-task partial counts are shuffled.
+    aggregation stage, so only per-task partial counts are shuffled.  Without
+    entrants every window has counts of 0.
     """
     n = len(steps)
     funnel = event_funnel(events, steps, start, end, max_window)
@@ -322,9 +351,11 @@ def funnel_window_sweep(events: DataFrame, steps=DEFAULT_STEPS, start=None, end=
     per_user = funnel.select(*[r.alias(f"_m{k + 2}") for k, r in enumerate(reach)])
     expanded = per_user.select("*", F.explode(F.sequence(F.lit(0), F.lit(max_window))).alias("window_days"))
     w = F.col("window_days")
-    return expanded.groupBy("window_days").agg(
+    counts = expanded.groupBy("window_days").agg(
         F.count(F.lit(1)).alias("event_1_count"),
         *[F.count_if(F.col(f"_m{k}") <= w).alias(f"event_{k}_count") for k in range(2, n + 1)])
+    windows = events.sparkSession.range(max_window + 1).select(F.col("id").cast("int").alias("window_days"))
+    return windows.join(counts, "window_days", "left").fillna(0)
 
 
 def funnel_step_lags(funnel: DataFrame, n_steps: int = 4) -> DataFrame:

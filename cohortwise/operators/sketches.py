@@ -59,7 +59,8 @@ def approx_funnel_report(funnel: DataFrame, grain: str = "week", n_steps: int =
 
 def conversion_time_quantiles(funnel: DataFrame, n_steps: int = 4, accuracy: int = 10_000) -> DataFrame:
     """Exact users, and approximate median and 90th percentile of whole seconds
-    from entry to each later step (rank error at most 1/accuracy of n)."""
+    from entry to each later step (rank error at most 1/accuracy of n).  A step
+    that nobody reached has 0 users and NULL quantiles."""
     cols = step_time_columns(n_steps)
     pairs = ", ".join(f"{k}, seconds_{k}" for k in range(2, n_steps + 1))
     secs = funnel.select(*[whole_seconds_between(cols[0], cols[k - 1]).alias(f"seconds_{k}")
@@ -68,5 +69,6 @@ def conversion_time_quantiles(funnel: DataFrame, n_steps: int = 4, accuracy: int
     q = long.groupBy(F.col("step").cast("int").alias("step")).agg(
         F.count(F.lit(1)).alias("users"),
         F.percentile_approx("seconds", [0.5, 0.9], accuracy).alias("_q"))
-    return q.select("step", "users", F.col("_q")[0].cast("double").alias("p50_seconds"),
+    steps = funnel.sparkSession.range(2, n_steps + 1).select(F.col("id").cast("int").alias("step"))
+    return steps.join(q, "step", "left").fillna(0, ["users"]).select("step", "users", F.col("_q")[0].cast("double").alias("p50_seconds"),
                     F.col("_q")[1].cast("double").alias("p90_seconds"))

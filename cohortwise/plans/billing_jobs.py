@@ -27,10 +27,10 @@ def billing_tables(spark: SparkSession, tables_dir: str):
             read_table(spark, tables_dir, "rate_plan_charge_tier"))
 
 
-def plan_discounts_model(spark: SparkSession, tables_dir: str, publish_as: str | None = None) -> DataFrame:
-    subs, amends, charges, tiers = billing_tables(spark, tables_dir)
-    model = dc.plan_discounts(subs, amends, charges, tiers)
-    return publish_model(model, publish_as) if publish_as else model
+def plan_discounts_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plan discounts as a stored table, named for the models that read it."""
+    return publish_model(dc.plan_discounts(*billing_tables(spark, tables_dir)), "plan_discounts",
+                         new_work_dir(spark, "plan_discounts"))
 
 
 def version_spans_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,8 +70,7 @@ def plan_price_tiers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def plan_discounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = plan_discounts_model(spark, tables_dir, publish_as="plan_discounts")
-    return model.drop("discount_impact_x12")
+    return plan_discounts_model(spark, tables_dir).drop("discount_impact_x12")
 
 
 def subscription_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:

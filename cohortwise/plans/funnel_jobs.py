@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cohortwise.operators import events as ev_ops
 from cohortwise.operators import funnel as fn
 from cohortwise.operators import reporting as rp
+from cohortwise.session import new_work_dir
 from cohortwise.sources.tables import publish_model, read_table
 
 # Event codes of the four report steps, in funnel order.
@@ -39,10 +40,13 @@ def _names(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_funnel_job(spark: SparkSession, tables_dir: str, start=MARCH_START, end=MARCH_END,
                      window_days: int = WINDOW_DAYS, steps=FUNNEL_STEPS,
                      publish_as: str | None = "event_funnel") -> DataFrame:
-    """Four-step funnel of users whose first signup in [start, end] anchors them."""
+    """Four-step funnel of users whose first signup in [start, end] anchors them.
+
+    It is stored once and named publish_as for the reports that read it.
+    """
     funnel = fn.event_funnel(_events(spark, tables_dir), steps, start, end, window_days)
     if publish_as:
-        funnel = publish_model(funnel, publish_as)
+        funnel = publish_model(funnel, publish_as, new_work_dir(spark, publish_as))
     return funnel.select(*FUNNEL_COLUMNS)
 
 
@@ -66,9 +70,11 @@ def cohort_step_times_job(spark: SparkSession, tables_dir: str, start=MARCH_FIRS
 
 def funnel_report_job(spark: SparkSession, tables_dir: str, as_of="2025-03-20",
                       window_days: int = WINDOW_DAYS) -> DataFrame:
-    """Weekly report of the named funnel, split by whether the window has closed on as_of."""
+    """Weekly report of the named funnel, split by whether the window has closed on as_of.
+
+    The funnel is stored first, and the report reads the stored table."""
     funnel = publish_model(named_event_funnel_job(spark, tables_dir, window_days=window_days),
-                           "named_event_funnel")
+                           "named_event_funnel", new_work_dir(spark, "named_event_funnel"))
     return rp.weekly_funnel_report(funnel, window_days, as_of)
 
 
@@ -76,6 +82,18 @@ def funnel_report_by_weekday_job(spark: SparkSession, tables_dir: str) -> DataFr
     return rp.weekday_funnel_report(named_event_funnel_job(spark, tables_dir))
 
 
+def later_days_report_job(spark: SparkSession, tables_dir: str, first_day: int = 1, last_day: int = 7,
+                          as_of="2025-03-20") -> DataFrame:
+    """Weekly report of March signups that counts only steps taken on later days, not on the day of signup.
+
+    It shows who came back to go on, as opposed to trying everything at once.
+    """
+    entered = ev_ops.in_dates("created_at", MARCH_FIRST_DAY, MARCH_LAST_DAY)
+    funnel = fn.conditional_funnel(_events(spark, tables_dir), FUNNEL_STEPS, entered,
+                                   lambda days: days.between(first_day, last_day))
+    return rp.weekly_funnel_report(funnel, last_day, as_of)
+
+
 def mature_cohort_report_job(spark: SparkSession, tables_dir: str, start="2025-01-01 00:00:00",
                              end="2025-06-30 23:59:59.999999", window_days: int = 7,
                              as_of="2025-06-30") -> DataFrame:
@@ -176,8 +194,8 @@ def event_count_narrowing_job(spark: SparkSession, tables_dir: str, start=MARCH_
         F.max((signup & ev_ops.in_dates("created_at", start, end)).cast("int")).alias("_cohort"))
     known = F.col("user_id").isNotNull()
     return per_user.agg(
-        F.sum("_all").alias("all_events"),
-        F.sum("_funnel").alias("funnel_events"),
+        F.coalesce(F.sum("_all"), F.lit(0)).alias("all_events"),
+        F.coalesce(F.sum("_funnel"), F.lit(0)).alias("funnel_events"),
         F.coalesce(F.sum(F.when(known & (F.col("_signed") == 1), F.col("_funnel"))), F.lit(0)).alias(
             "funnel_events_of_signups"),
         F.coalesce(F.sum(F.when(known & (F.col("_cohort") == 1), F.col("_funnel"))), F.lit(0)).alias(

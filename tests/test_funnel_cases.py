@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from cohortwise.operators import events as ev
 from cohortwise.operators import funnel as fn
 from cohortwise.operators import reporting as rp
+from cohortwise.operators.sketches import conversion_time_quantiles
+from cohortwise.plans.funnel_jobs import event_count_narrowing_job
 from cohortwise.sources.schemas import USER_EVENTS
 from tests.conftest import nts, ts
 
@@ -107,3 +109,25 @@ def test_rank_events_ties_share_rank(events):
     assert sorted(ranks.values()) == [1, 2]
     ranks8 = [r["event_rank"] for r in ev.rank_events(events, 20).where(F.col("user_id") == 8).collect()]
     assert ranks8 == [1, 1]
+
+
+def test_reports_keep_their_rows_without_entrants(spark, events, tmp_path):
+    none = fn.event_funnel(events, STEPS, "2017-01-01 00:00:00", "2017-01-31 00:00:00", 7)
+    assert [tuple(r) for r in conversion_time_quantiles(none).orderBy("step").collect()] == [(k, 0, None, None) for k in (2, 3, 4)]
+    sweep = fn.funnel_window_sweep(events, STEPS, "2017-01-01 00:00:00", "2017-01-31 00:00:00", 2)
+    assert [tuple(r) for r in sweep.orderBy("window_days").collect()] == [(w, 0, 0, 0, 0) for w in range(3)]
+    events.where("false").write.parquet(f"{tmp_path}/user_events.parquet")
+    assert tuple(event_count_narrowing_job(spark, str(tmp_path)).first()) == (0, 0, 0, 0)
+
+
+def test_window_may_leave_out_the_day_of_entry(events):
+    later_days = lambda days: days.between(1, 7)
+    funnel = fn.conditional_funnel(events, STEPS, F.year("created_at") == 2016, later_days)
+    got = by_user(funnel)
+    assert set(got) == {1, 2, 3, 4, 5, 6, 8, 9}
+    assert got[1] == (nts("2016-01-01 10:00"), nts("2016-01-02 10:00"), nts("2016-01-03 10:00"), nts("2016-01-04 10:00"))
+    assert got[2] == (nts("2016-01-05 10:00"), None, None, None)
+    assert got[4] == (nts("2016-01-01 00:01"), nts("2016-01-08 23:59"), None, None)
+    assert got[9] == (nts("2016-02-10 09:00"), None, nts("2016-02-11 10:00"), None)
+    past = rp.with_entry_dimensions(funnel, None, later_days, "2016-02-11").select("user_id", "past_window").collect()
+    assert {r["user_id"] for r in past if not r["past_window"]} == {9}
