@@ -41,7 +41,10 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sketches(df: DataFrame, width: int) -> DataFrame:
-    """id, the set's size, a key that only equal sets share, and the smallest RETAINED hash values."""
+    """id, the set's size, a key that only equal sets share, the smallest RETAINED hash values, and hashes of RUN neighbours among them.
+
+    The sketch's end joins its beginning, so that small sets' last values have runs too.
+    """
     def make():
         def each(batch: pa.RecordBatch) -> pa.RecordBatch:
             values, counts = shingle_sets(batch.column("text"), width)
@@ -51,19 +54,18 @@ def sketches(df: DataFrame, width: int) -> DataFrame:
             keys = np.stack([s[ends[1:]] - s[ends[:-1]] for s in sums], 1)
             kept = np.minimum(counts, RETAINED)
             at = np.repeat(before - (np.cumsum(kept) - kept), kept) + np.arange(kept.sum())
-            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(kept)), pa.int32()), pa.array(values[at].view(np.int64)))
+            place = at - np.repeat(before, kept)
+            run = np.zeros(len(at), np.uint64)
+            for k in range(RUN):
+                run = mix(run + values[at - place + (place + k) % np.repeat(kept, kept)])
+            bounds = pa.array(np.append(0, np.cumsum(kept)), pa.int32())
+            lists = [pa.ListArray.from_arrays(bounds, pa.array(x.view(np.int64))) for x in (values[at], run)]
             return pa.record_batch({"id": batch.column("id"), "n": pa.array(counts.astype(np.int64)),
-                                    "key": pa.array([k.tobytes() for k in keys], pa.binary()), "sketch": lists})
+                                    "key": pa.array([k.tobytes() for k in keys], pa.binary()), "sketch": lists[0], "runs": lists[1]})
 
         return each
 
-    return map_slices(df, make, f"id {df.schema['id'].dataType.simpleString()}, n long, key binary, sketch array<long>")
-
-
-def runs(sketch: Column) -> Column:
-    """Hashes of RUN neighbouring values. The end joins the beginning, so that small sets' last values have runs too."""
-    ring = F.concat(sketch, F.slice(sketch, 1, RUN - 1))
-    return F.transform(F.sequence(F.lit(0), F.size(sketch) - 1), lambda i: F.xxhash64(*[F.get(ring, i + k) for k in range(RUN)]))
+    return map_slices(df, make, f"id {df.schema['id'].dataType.simpleString()}, n long, key binary, sketch array<long>, runs array<long>")
 
 
 def estimate(a: Column, b: Column) -> Column:
@@ -158,9 +160,9 @@ def near_duplicates(df: DataFrame, width: int = 5, percent: int = 80, id_col: st
     docs = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sets = stored(sketches(docs, width), job)
     known = sets.where("n > 0 and id is not null")
-    nodes = known.groupBy("key").agg(F.min(F.struct("id", "n", "sketch")).alias("x")).select("key", "x.*")
+    nodes = known.groupBy("key").agg(F.min(F.struct("id", "sketch", "runs")).alias("x")).select("key", "x.*")
 
-    entries = nodes.select("id", F.explode(F.array_distinct(runs(F.col("sketch")))).alias("run"))
+    entries = nodes.select("id", F.explode("runs").alias("run"))
     held = entries.withColumn("held", F.count("*").over(Window.partitionBy("run"))).where("held > 1")
     held = stored(held, job)
     company = held.groupBy("id").agg(F.sum("held").alias("company"))
