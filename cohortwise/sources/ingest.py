@@ -53,7 +53,7 @@ def merge_events_by_id(spark: SparkSession, new_rows: DataFrame, table: str) ->
         existing = spark.read.parquet(table).join(touched, "event_date", "left_semi")
         merged = dedupe_events(existing.select(*CLEAN_EVENT_COLUMNS).unionByName(new_rows))
     merged = merged.select(*CLEAN_EVENT_COLUMNS).checkpoint(eager=True)
-    (merged.repartition("event_date").write.mode("overwrite")
+    (merged.hint("rebalance", "event_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(table))
 
 
