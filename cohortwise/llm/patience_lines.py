@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortwise.llm.arrow_text import flat_bytes, map_slices, mix, running_hash, span_hash, word_bounds
+from cohortwise.llm.stored import stored
+
 #: Lines in more documents than this are templates; the others are rare enough to tell which documents overlap.
 RARE = 1_000
 #: Fewer common words in a row than this stay where they are.
@@ -44,42 +50,102 @@ def aligned(pairs: pd.Series) -> pd.Series:
     return pairs.map(lambda ps: longest_common_order([p["at"] for p in ps], [p["first_at"] for p in ps]))
 
 
+def blocks(found: list[dict], least: int) -> Iterator[list[dict]]:
+    """Join neighbouring lines to blocks, and leave out those with too few words."""
+    block: list[dict] = []
+    for line in [*{x["line"]: x for x in sorted(found, key=lambda x: (x["line"], x["sure"]))}.values(), None]:
+        if block and (line is None or line["line"] != block[-1]["line"] + 1):
+            if sum(x["words"] for x in block) >= least:
+                yield block
+            block = []
+        if line is not None:
+            block.append(line)
+
+
+@F.pandas_udf(T.BooleanType())
+def undecided(found: pd.Series, least: pd.Series) -> pd.Series:
+    """Whether a line that isn't sure stands in a block that could go."""
+    return pd.Series([any(not x["sure"] for block in blocks(f, n) for x in block) for f, n in zip(found, least)], index=found.index, dtype=bool)
+
+
 @F.pandas_udf(POSITIONS)
-def long_blocks(lines: pd.Series, least: pd.Series) -> pd.Series:
+def long_blocks(found: pd.Series, least: pd.Series) -> pd.Series:
     """Positions of the neighbouring lines that hold enough words together."""
-    def blocks(found, least):
-        out, block, words = [], [], 0
-        for line in [*sorted(found, key=lambda x: x["at"]), None]:
-            if block and (line is None or line["at"] != block[-1] + 1):
-                out += block if words >= least else []
-                block, words = [], 0
-            if line is not None:
-                block.append(line["at"])
-                words += line["words"]
-        return out
+    return pd.Series([[x["line"] for block in blocks(f, n) for x in block] for f, n in zip(found, least)], index=found.index, dtype=object)
+
 
-    return pd.Series([blocks(f, n) for f, n in zip(lines, least)], index=lines.index, dtype=object)
+def line_keys(docs: DataFrame) -> DataFrame:
+    """A row for each line with words, and one for each two of them in a row. docs: doc and text.
+
+    at numbers the lines with words, line all lines. next_line and next_words are
+    those of a pair's second line, and null for single lines. Equal lines or pairs
+    have equal keys if they are the same occurrence, counted from the text's start.
+    """
+    def make():
+        def each(batch: pa.RecordBatch) -> pa.RecordBatch:
+            data, offsets = flat_bytes(batch.column("text"))
+            breaks = np.flatnonzero(data == ord("\n"))
+            starts, ends = np.sort(np.append(offsets[:-1], breaks + 1)), np.sort(np.append(offsets[1:], breaks))
+            text = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(breaks, offsets)) + 1)
+            line = np.arange(len(text)) - np.searchsorted(text, text)
+            begins = word_bounds(data, offsets)[0]
+            words = np.searchsorted(begins, ends) - np.searchsorted(begins, starts)
+            real = words > 0
+            text, line, words = text[real], line[real], words[real]
+            hashes = span_hash(running_hash(data), starts[real], ends[real])
+            n = len(text)
+            first = np.flatnonzero(text[1:] == text[:-1])
+            of = np.append(np.arange(n), first)
+            keys = np.append(hashes, mix(hashes[first] * np.uint64(3) + hashes[first + 1]))
+            order = np.lexsort((of, keys, text[of]))
+            new = np.ones(len(of), bool)
+            new[1:] = (keys[order][1:] != keys[order][:-1]) | (text[of][order][1:] != text[of][order][:-1])
+            place = np.arange(len(of))
+            nth = np.empty(len(of), np.uint64)
+            nth[order] = place - np.maximum.accumulate(np.where(new, place, 0))
+            single = place < n
+            after = np.minimum(of + 1, n - 1)
+            return pa.record_batch({
+                "doc": batch.column("doc").take(pa.array(text[of])), "key": pa.array(mix(keys + nth).view(np.int64)),
+                "at": pa.array((of - np.searchsorted(text, text[of])).astype(np.int32)), "line": pa.array(line[of].astype(np.int32)),
+                "words": pa.array(words[of].astype(np.int32)), "next_line": pa.array(line[after].astype(np.int32), mask=single),
+                "next_words": pa.array(words[after].astype(np.int32), mask=single)})
+
+        return each
+
+    return map_slices(docs, make, f"doc {docs.schema['doc'].dataType.simpleString()}, key long, at int, line int, words int, next_line int, next_words int")
 
 
 def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", rare: int = RARE, least_words: int = BLOCK_WORDS) -> DataFrame:
     """Which lines to delete: one row for each text with any, its key and their positions from 0.
 
-    A rare line leads from each document that holds it to the first one that does,
-    so the pairs grow with the number of lines, not with the square of a group.
-    For each pair of documents the lines it shares are aligned. A line in more than
-    `rare` documents needs no alignment: all but the first document's are common.
+    Two lines in a row that stand so in an earlier document need no alignment, so
+    copied passages are found whichever document they come from. For other lines,
+    the text is aligned with the first document that holds each of its lines and
+    pairs, and all lines that both share take part. These partners grow with the
+    number of lines, not with the square of a group. A line in more than `rare`
+    documents needs no alignment: all but the first document's are common.
     """
-    lines = (df.select(document_key(id_col, text_col), F.posexplode(F.split(text_col, "\n")).alias("at", "line"))
-             .select("doc", "at", F.xxhash64("line").alias("line"), F.size(F.regexp_extract_all("line", F.lit(r"\S+"), F.lit(0))).alias("words")).where("words > 0"))
-    holders = lines.groupBy("line").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("held")).where("held > 1")
-    common = lines.join(holders, "line").where(F.col("first.doc") < F.col("doc"))
-    pairs = (common.where(F.col("held") <= rare).groupBy("doc", F.col("first.doc").alias("earlier"))
-             .agg(F.collect_list(F.struct("at", F.col("first.at").alias("first_at"), "words")).alias("shared")))
-    matched = pairs.select("doc", "shared", aligned("shared").alias("kept")).select(
-        "doc", F.explode(F.filter("shared", lambda x: F.array_contains("kept", x["at"]))).alias("found")).select("doc", "found.at", "found.words")
-    every = matched.unionByName(common.where(F.col("held") > rare).select("doc", "at", "words"))
-    return (every.groupBy("doc").agg(F.collect_set(F.struct("at", "words")).alias("found"))
-            .select("doc", long_blocks("found", F.lit(least_words)).alias("gone")).where(F.size("gone") > 0))
+    job, least = "repeated_lines", F.lit(least_words)
+    keys = stored(line_keys(df.select(document_key(id_col, text_col), F.col(text_col).alias("text"))), job)
+    holders = keys.groupBy("key").agg(F.min("doc").alias("earlier"), F.count("*").alias("held")).where("held > 1")
+    common = keys.join(holders, "key").where("earlier < doc")
+    line = lambda number, words, sure: F.struct(F.col(number).alias("line"), F.col(words).alias("words"), sure.alias("sure"))
+    pair = F.col("next_line").isNotNull()
+    lines = F.when(pair, F.array(line("line", "words", F.lit(True)), line("next_line", "next_words", F.lit(True)))).otherwise(F.array(line("line", "words", F.col("held") > rare)))
+    found = stored(common.groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list(lines))).alias("found"), F.collect_set("earlier").alias("earlier")), job)
+
+    pairs = stored(found.where(undecided("found", least)).select("doc", F.explode("earlier").alias("earlier")), job)
+    single = keys.where("next_line is null").select("doc", "key", "at", "line", "words")
+    later = single.join(pairs.select("doc").distinct(), "doc", "left_semi").distinct().join(pairs, "doc")
+    first = (single.join(pairs.select(F.col("earlier").alias("doc")).distinct(), "doc", "left_semi").distinct()
+             .select(F.col("doc").alias("earlier"), "key", F.col("at").alias("first_at")))
+    shared = later.join(first, ["earlier", "key"]).groupBy("doc", "earlier").agg(F.collect_list(F.struct("at", "first_at", "line", "words")).alias("shared"))
+    matched = shared.select("doc", "shared", aligned("shared").alias("kept")).select(
+        "doc", F.explode(F.filter("shared", lambda x: F.array_contains("kept", x["at"]))).alias("x")).select("doc", "x.line", "x.words", F.lit(True).alias("sure"))
+    every = found.select("doc", F.explode("found").alias("x")).select("doc", "x.*").where("sure").unionByName(matched)
+    return (every.groupBy("doc").agg(F.collect_set(F.struct("line", "words", "sure")).alias("found"))
+            .select("doc", long_blocks("found", least).alias("gone")).where(F.size("gone") > 0))
 
 
 def document_key(id_col: str, text_col: str):

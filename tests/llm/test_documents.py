@@ -136,6 +136,14 @@ def test_repeated_lines_go_from_the_later_document(spark, rare):
         (None, "x", 0, 1), (6, None, 0, 1), (7, "", 0, 1), (8, "", 1, 1), (8, "", 1, 1)])
 
 
+def test_later_copies_lose_all_lines(spark):
+    """Made-up texts: one repeats lines, one has the lines of the first in another order."""
+    a, b, c = (sentence(random.Random(k), 12) for k in range(3))
+    texts = [f"{b}\n{a}", f"{a}\n{b}", f"{a}\n{b}", f"{c}\nrefrain\n{a}\nrefrain\n{c}", f"{c}\nrefrain\n{a}\nrefrain\n{c}"]
+    got = drop_repeated_lines(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
+    assert {r.doc_id: r.line_counts.removed for r in got.collect()} == {0: 0, 1: 1, 2: 2, 3: 1, 4: 5}
+
+
 def test_suffix_scores(copies):
     held = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     docs = copies.where("doc_id is not null")
