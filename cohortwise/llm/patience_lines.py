@@ -15,8 +15,6 @@ from pyspark.sql import types as T
 from cohortwise.llm.arrow_text import flat_bytes, map_slices, mix, running_hash, span_hash, word_bounds
 from cohortwise.llm.stored import stored
 
-#: Lines in more documents than this are templates; the others are rare enough to tell which documents overlap.
-RARE = 1_000
 #: Fewer common words in a row than this stay where they are.
 BLOCK_WORDS = 10
 POSITIONS = T.ArrayType(T.IntegerType())
@@ -116,23 +114,22 @@ def line_keys(docs: DataFrame) -> DataFrame:
     return map_slices(docs, make, f"doc {docs.schema['doc'].dataType.simpleString()}, key long, at int, line int, words int, next_line int, next_words int")
 
 
-def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", rare: int = RARE, least_words: int = BLOCK_WORDS) -> DataFrame:
+def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = BLOCK_WORDS) -> DataFrame:
     """Which lines to delete: one row for each text with any, its key and their positions from 0.
 
     Two lines in a row that stand so in an earlier document need no alignment, so
     copied passages are found whichever document they come from. For other lines,
     the text is aligned with the first document that holds each of its lines and
     pairs, and all lines that both share take part. These partners grow with the
-    number of lines, not with the square of a group. A line in more than `rare`
-    documents needs no alignment: all but the first document's are common.
+    number of lines, not with the square of a group.
     """
     job, least = "repeated_lines", F.lit(least_words)
     keys = stored(line_keys(df.select(document_key(id_col, text_col), F.col(text_col).alias("text"))), job)
-    holders = keys.groupBy("key").agg(F.min("doc").alias("earlier"), F.count("*").alias("held")).where("held > 1")
+    holders = keys.groupBy("key").agg(F.min("doc").alias("earlier"), F.count("*").alias("held")).where("held > 1").drop("held")
     common = keys.join(holders, "key").where("earlier < doc")
     line = lambda number, words, sure: F.struct(F.col(number).alias("line"), F.col(words).alias("words"), sure.alias("sure"))
     pair = F.col("next_line").isNotNull()
-    lines = F.when(pair, F.array(line("line", "words", F.lit(True)), line("next_line", "next_words", F.lit(True)))).otherwise(F.array(line("line", "words", F.col("held") > rare)))
+    lines = F.when(pair, F.array(line("line", "words", F.lit(True)), line("next_line", "next_words", F.lit(True)))).otherwise(F.array(line("line", "words", F.lit(False))))
     found = stored(common.groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list(lines))).alias("found"), F.collect_set("earlier").alias("earlier")), job)
 
     pairs = stored(found.where(undecided("found", least)).select("doc", F.explode("earlier").alias("earlier")), job)

@@ -126,11 +126,10 @@ def test_alignment_keeps_both_orders():
         assert len(kept) == best and all(earlier[a] < earlier[b] for a, b in zip(kept, kept[1:]))
 
 
-@pytest.mark.parametrize("rare", [1000, 1])
-def test_repeated_lines_go_from_the_later_document(spark, rare):
+def test_repeated_lines_go_from_the_later_document(spark):
     a, b, c = (sentence(random.Random(k), 12) for k in range(3))
     rows = [(1, f"{a}\n{b}\nown line"), (2, f"first\n{a}\n{b}\nlast"), (3, f"{a}\n\nshort\n{c}"), (4, "short\nown line"), (None, "x"), (6, None), (7, ""), (8, b), (8, b)]
-    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").withColumn("gone", F.lit(1)), rare=rare)
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").withColumn("gone", F.lit(1)))
     assert Counter((r.doc_id, r.text, r.line_counts.removed, r.gone) for r in got.collect()) == Counter([
         (1, rows[0][1], 0, 1), (2, "first\nlast", 2, 1), (3, f"\nshort\n{c}", 1, 1), (4, "short\nown line", 0, 1),
         (None, "x", 0, 1), (6, None, 0, 1), (7, "", 0, 1), (8, "", 1, 1), (8, "", 1, 1)])
@@ -144,6 +143,13 @@ def test_later_copies_lose_all_lines(spark):
     assert {r.doc_id: r.line_counts.removed for r in got.collect()} == {0: 0, 1: 1, 2: 2, 3: 1, 4: 5}
 
 
+def test_frequent_lines_keep_their_order_too(spark):
+    """Made-up texts: the last one has two lines in another order than the 1,100 before it."""
+    a, b = (sentence(random.Random(k), 12) for k in range(2))
+    rows = spark.createDataFrame([(k, f"{a}\nown {k}\n{b}" if k < 1100 else f"{b}\nown {k}\n{a}") for k in range(1101)], "doc_id long, text string")
+    assert [r.removed for r in drop_repeated_lines(rows).orderBy("doc_id").select("line_counts.removed").collect()] == [0, *[2] * 1099, 1]
+
+
 def test_suffix_scores(copies):
     held = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     docs = copies.where("doc_id is not null")
