@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.llm.arrow_text import flat_bytes, map_slices, running_hash, slices, span_hash
@@ -19,6 +19,8 @@ GRAM = 20
 STEP = 4
 #: Segments in one merge, on average, and in one shard of it.
 MERGE, SHARD = 6_000, 2_000
+#: An anchor in more distinct surroundings than this has its windows compared one by one, as a merge holds all of an anchor's segments.
+MOST = 6_000
 SLICE = 1 << 20
 #: A segment's place is its start within the text below this bit, and above it a few bits of the text's hash.
 PLACE = 40
@@ -142,21 +144,22 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
             yield pa.record_batch({"id": batch.column("id").take(pa.array(text)), "place": pa.array(version(batch.column("text"), data, offsets)[text] + start),
                                    "windows": pa.array(windows.astype(np.int32)), "anchor": pa.array(anchor.view(np.int64)), "content": pa.array(content.view(np.int64))})
 
-    found = docs.mapInArrow(anchors, "id long, place long, windows int, anchor long, content long")
-    same_anchor, same_content = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content")
-    met = stored(found.withColumns({"low": F.min("content").over(same_anchor), "high": F.max("content").over(same_anchor), "held": F.count("*").over(same_anchor)})
-                 .where("held > 1").withColumn("first", F.min(F.struct("id", "place")).over(same_content))
-                 .withColumn("copy", F.struct("id", "place") != F.col("first")).where("copy or low <> high")
-                 .select("id", "place", "windows", "anchor", "copy"), "repeated_bytes")
-    copies = met.where("copy").select("id", "place", F.col("windows").cast("long").alias("windows"))
+    found = stored(docs.mapInArrow(anchors, "id long, place long, windows int, anchor long, content long"), "repeated_bytes")
+    kinds = stored(found.groupBy("anchor", "content").agg(F.min(F.struct("id", "place", "windows")).alias("first"), F.count("*").alias("held")), "repeated_bytes")
+    several = kinds.where("held > 1").select("anchor", "content", "first")
+    copies = (possibly_in(found.select("anchor", "content", F.struct("id", "place", "windows").alias("run")), several, "content").where("possible")
+              .join(several, ["anchor", "content"]).where("run <> first").select("run.id", "run.place", F.col("run.windows").cast("long").alias("windows")))
 
     # segments whose anchor stands in other surroundings elsewhere may share some of their windows
-    edges = met.where("not copy")
-    merges = max(1, edges.count() // MERGE)
-    wanted = edges.groupBy("id").agg(F.collect_list(F.struct("place", "windows", "anchor")).alias("wanted"))
-    texts = possibly_in(docs, edges.select("id")).where("possible").select("id", "text")
+    surroundings = kinds.groupBy("anchor").agg(F.count("*").alias("surroundings")).where("surroundings > 1")
+    edges = stored(kinds.join(surroundings, "anchor").select("first.*", "anchor", (F.col("surroundings") > MOST).alias("frequent")), "repeated_bytes")
+    merges = max(1, edges.where("not frequent").count() // MERGE)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def with_segments(edges: DataFrame) -> DataFrame:
+        wanted = edges.groupBy("id").agg(F.collect_list(F.struct("place", "windows", "anchor")).alias("wanted"))
+        return possibly_in(docs, edges.select("id")).where("possible").select("id", "text").join(wanted, "id")
+
+    def located(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in slices(batches, limit=SLICE):
             data, offsets = flat_bytes(batch.column("text"))
             lists = batch.column("wanted")
@@ -164,14 +167,30 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
             place, windows, anchor = (x.to_numpy(zero_copy_only=False) for x in lists.flatten().flatten())
             mine = place >> PLACE == version(batch.column("text"), data, offsets)[row] >> PLACE
             row, place, windows, anchor = row[mine], place[mine], windows[mine], anchor[mine]
-            starts = offsets[row] + (place & (1 << PLACE) - 1)
+            yield batch.column("id").take(pa.array(row)), data, offsets[row] + (place & (1 << PLACE) - 1), place, windows, anchor
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, data, starts, place, windows, anchor in located(batches):
             held = data.tobytes()
-            yield pa.record_batch({"id": batch.column("id").take(pa.array(row)), "place": pa.array(place), "part": pa.array(anchor % merges),
+            yield pa.record_batch({"id": ids, "place": pa.array(place), "part": pa.array(anchor % merges),
                                    "bytes": pa.array([held[a:b] for a, b in zip(starts.tolist(), (starts + windows + length - 1).tolist())], pa.binary())})
 
-    cuts = texts.join(wanted, "id").mapInArrow(cut, "id long, place long, part long, bytes binary")
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, data, starts, place, windows, _ in located(batches):
+            of = np.repeat(np.arange(len(windows)), windows)
+            step = np.arange(len(of)) - np.repeat(np.cumsum(windows) - windows, windows)
+            at = starts[of] + step
+            yield pa.record_batch({"id": ids.take(pa.array(of)), "place": pa.array(place[of] + step),
+                                   "window": pa.array(span_hash(running_hash(data), at, at + length).view(np.int64))})
+
+    cuts = with_segments(edges.where("not frequent")).mapInArrow(cut, "id long, place long, part long, bytes binary")
     partial = cuts.groupBy("part").applyInArrow(lambda rows: later_windows(rows, length), "id long, place long, windows long")
-    return stored(copies.unionByName(partial), "repeated_bytes")
+    runs = copies.unionByName(partial)
+    if not edges.where("frequent").isEmpty():
+        alone = stored(with_segments(edges.where("frequent")).mapInArrow(single, "id long, place long, window long"), "repeated_bytes")
+        firsts = alone.groupBy("window").agg(F.min(F.struct("id", "place")).alias("first"), F.count("*").alias("held")).where("held > 1")
+        runs = runs.unionByName(alone.join(firsts, "window").where("id <> first.id or place <> first.place").select("id", "place", F.lit(1).cast("long").alias("windows")))
+    return stored(runs, "repeated_bytes")
 
 
 def removed(texts: pa.Array, runs: pa.Array, length: int) -> Iterator[tuple[bytes, int, int]]:

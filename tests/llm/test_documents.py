@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from cohortwise.llm import merged_transforms
 from cohortwise.llm.bottom_k_groups import near_duplicates
 from cohortwise.llm.merged_transforms import drop_repeated_bytes
 from cohortwise.llm.multiset_fingerprints import edited_neighbours, fingerprints, with_paragraphs, without_paragraphs
@@ -77,7 +78,9 @@ def test_near_duplicates_link_copies_that_left_their_centre(spark):
     assert 5 < len(check_groups(rows, 3, 85)) < 200
 
 
-def test_repeated_bytes_are_those_that_start_earlier(copies):
+@pytest.mark.parametrize("most", [6000, 2])
+def test_repeated_bytes_are_those_that_start_earlier(copies, monkeypatch, most):
+    monkeypatch.setattr(merged_transforms, "MOST", most)
     length, seen, want = 40, set(), {}
     for i, t in sorted(set(texts_of(copies.where("doc_id is not null")))):
         data = t.encode()
