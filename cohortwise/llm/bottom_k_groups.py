@@ -4,16 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwise.llm.arrow_text import map_slices, mix, span_hash, words
 from cohortwise.llm.stored import components, stored
 
 #: Hash values that a sketch retains, and how many in a row two sketches must share to be compared.
-RETAINED, RUN = 40, 4
-#: An estimate this much below the threshold rules a pair out: four standard errors at a similarity of 0.85.
-MARGIN = 0.22
+RETAINED, RUN = 40, 3
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -41,7 +39,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sketches(df: DataFrame, width: int) -> DataFrame:
-    """id, the set's size, a key that only equal sets share, the smallest RETAINED hash values, and hashes of RUN neighbours among them.
+    """id, the set's size, a key that only equal sets share, and hashes of RUN neighbours among the smallest RETAINED hash values.
 
     The sketch's end joins its beginning, so that small sets' last values have runs too.
     """
@@ -59,28 +57,21 @@ def sketches(df: DataFrame, width: int) -> DataFrame:
             for k in range(RUN):
                 run = mix(run + values[at - place + (place + k) % np.repeat(kept, kept)])
             bounds = pa.array(np.append(0, np.cumsum(kept)), pa.int32())
-            lists = [pa.ListArray.from_arrays(bounds, pa.array(x.view(np.int64))) for x in (values[at], run)]
             return pa.record_batch({"id": batch.column("id"), "n": pa.array(counts.astype(np.int64)),
-                                    "key": pa.array([k.tobytes() for k in keys], pa.binary()), "sketch": lists[0], "runs": lists[1]})
+                                    "key": pa.array([k.tobytes() for k in keys], pa.binary()), "runs": pa.ListArray.from_arrays(bounds, pa.array(run.view(np.int64)))})
 
         return each
 
-    return map_slices(df, make, f"id {df.schema['id'].dataType.simpleString()}, n long, key binary, sketch array<long>, runs array<long>")
-
-
-def estimate(a: Column, b: Column) -> Column:
-    """The share of both in the sketch of the union, which the two sketches give."""
-    union = F.slice(F.array_sort(F.array_union(a, b)), 1, RETAINED)
-    return F.size(F.array_intersect(F.array_intersect(a, b), union)) / F.size(union)
+    return map_slices(df, make, f"id {df.schema['id'].dataType.simpleString()}, n long, key binary, runs array<long>")
 
 
 def confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose estimate leaves a link possible and whose full sets confirm it."""
+    """The pairs (a, b) whose sizes leave a link possible and whose full sets confirm it."""
     side = lambda df, name: df.select(*[F.col(c).alias(c if c == "id" else f"{name}_{c}") for c in df.columns]).withColumnRenamed("id", name)
-    sketch = nodes.select("id", "sketch")
-    likely = (pairs.join(side(sketch, "a"), "a").join(side(sketch, "b"), "b")
-              .where(estimate(F.col("a_sketch"), F.col("b_sketch")) >= percent / 100 - MARGIN).select("a", "b"))
-    both = likely.join(side(texts, "a"), "a").join(side(texts, "b"), "b")
+    sizes = nodes.select("id", "n")
+    possible = (pairs.join(side(sizes, "a"), "a").join(side(sizes, "b"), "b")
+                .where(100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")).select("a", "b"))
+    both = possible.join(side(texts, "a"), "a").join(side(texts, "b"), "b")
 
     def make():
         def each(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -160,7 +151,7 @@ def near_duplicates(df: DataFrame, width: int = 5, percent: int = 80, id_col: st
     docs = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sets = stored(sketches(docs, width), job)
     known = sets.where("n > 0 and id is not null")
-    nodes = known.groupBy("key").agg(F.min(F.struct("id", "sketch", "runs")).alias("x")).select("key", "x.*")
+    nodes = known.groupBy("key").agg(F.min(F.struct("id", "n", "runs")).alias("x")).select("key", "x.*")
 
     entries = nodes.select("id", F.explode("runs").alias("run"))
     held = entries.withColumn("held", F.count("*").over(Window.partitionBy("run"))).where("held > 1")

@@ -63,6 +63,19 @@ def test_near_duplicates_find_every_link(copies, width, percent):
     check_groups(copies, width, percent)
 
 
+def test_near_duplicates_link_texts_whose_smallest_hashes_differ(spark):
+    """Made-up pairs with a similarity of 0.82 that share little among their smallest hash values."""
+    texts = []
+    for seed in (2265, 5713, 6157):
+        rng = random.Random(seed)
+        texts.append([f"w{rng.randrange(10 ** 6)}" for _ in range(400)])
+        texts.append(list(texts[-1]))
+        for at in rng.sample(range(5, 395, 10), 8):
+            texts[-1][at] = f"new{at}"
+    rows = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(texts)], "doc_id long, text string")
+    assert check_groups(rows, 5, 80) == {0, 2, 4}
+
+
 def test_near_duplicates_link_copies_that_left_their_centre(spark):
     """Copies of one made-up text with up to 12 edits, many of them edited further: links join some that are far from the text itself."""
     rng = random.Random(8)
