@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortwise.llm.arrow_text import flat_bytes, map_slices, mix, running_hash, span_hash, word_bounds
-from cohortwise.llm.stored import stored
+from cohortwise.llm.stored import possibly_in, stored
 
 #: Fewer common words in a row than this stay where they are.
 BLOCK_WORDS = 10
@@ -49,10 +49,10 @@ def aligned(pairs: pd.Series) -> pd.Series:
 
 
 def blocks(found: list[dict], least: int) -> Iterator[list[dict]]:
-    """Join neighbouring lines to blocks, and leave out those with too few words."""
+    """Join lines with at most blank ones between them to blocks, and leave out those with too few words."""
     block: list[dict] = []
-    for line in [*{x["line"]: x for x in sorted(found, key=lambda x: (x["line"], x["sure"]))}.values(), None]:
-        if block and (line is None or line["line"] != block[-1]["line"] + 1):
+    for line in [*{x["at"]: x for x in sorted(found, key=lambda x: (x["at"], x["sure"]))}.values(), None]:
+        if block and (line is None or line["at"] != block[-1]["at"] + 1):
             if sum(x["words"] for x in block) >= least:
                 yield block
             block = []
@@ -68,8 +68,8 @@ def undecided(found: pd.Series, least: pd.Series) -> pd.Series:
 
 @F.pandas_udf(POSITIONS)
 def long_blocks(found: pd.Series, least: pd.Series) -> pd.Series:
-    """Positions of the neighbouring lines that hold enough words together."""
-    return pd.Series([[x["line"] for block in blocks(f, n) for x in block] for f, n in zip(found, least)], index=found.index, dtype=object)
+    """Positions of the neighbouring lines that hold enough words together, and of the blank lines between them."""
+    return pd.Series([[k for block in blocks(f, n) for k in range(block[0]["line"], block[-1]["line"] + 1)] for f, n in zip(found, least)], index=found.index, dtype=object)
 
 
 def line_keys(docs: DataFrame) -> DataFrame:
@@ -127,9 +127,9 @@ def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     keys = stored(line_keys(df.select(document_key(id_col, text_col), F.col(text_col).alias("text"))), job)
     holders = keys.groupBy("key").agg(F.min("doc").alias("earlier"), F.count("*").alias("held")).where("held > 1").drop("held")
     common = keys.join(holders, "key").where("earlier < doc")
-    line = lambda number, words, sure: F.struct(F.col(number).alias("line"), F.col(words).alias("words"), sure.alias("sure"))
+    line = lambda at, number, words, sure: F.struct(at.alias("at"), F.col(number).alias("line"), F.col(words).alias("words"), sure.alias("sure"))
     pair = F.col("next_line").isNotNull()
-    lines = F.when(pair, F.array(line("line", "words", F.lit(True)), line("next_line", "next_words", F.lit(True)))).otherwise(F.array(line("line", "words", F.lit(False))))
+    lines = F.when(pair, F.array(line(F.col("at"), "line", "words", F.lit(True)), line(F.col("at") + 1, "next_line", "next_words", F.lit(True)))).otherwise(F.array(line(F.col("at"), "line", "words", F.lit(False))))
     found = stored(common.groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list(lines))).alias("found"), F.collect_set("earlier").alias("earlier")), job)
 
     pairs = stored(found.where(undecided("found", least)).select("doc", F.explode("earlier").alias("earlier")), job)
@@ -139,9 +139,9 @@ def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
              .select(F.col("doc").alias("earlier"), "key", F.col("at").alias("first_at")))
     shared = later.join(first, ["earlier", "key"]).groupBy("doc", "earlier").agg(F.collect_list(F.struct("at", "first_at", "line", "words")).alias("shared"))
     matched = shared.select("doc", "shared", aligned("shared").alias("kept")).select(
-        "doc", F.explode(F.filter("shared", lambda x: F.array_contains("kept", x["at"]))).alias("x")).select("doc", "x.line", "x.words", F.lit(True).alias("sure"))
+        "doc", F.explode(F.filter("shared", lambda x: F.array_contains("kept", x["at"]))).alias("x")).select("doc", "x.at", "x.line", "x.words", F.lit(True).alias("sure"))
     every = found.select("doc", F.explode("found").alias("x")).select("doc", "x.*").where("sure").unionByName(matched)
-    return (every.groupBy("doc").agg(F.collect_set(F.struct("line", "words", "sure")).alias("found"))
+    return (every.groupBy("doc").agg(F.collect_set(F.struct("at", "line", "words", "sure")).alias("found"))
             .select("doc", long_blocks("found", least).alias("gone")).where(F.size("gone") > 0))
 
 
@@ -160,10 +160,12 @@ def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts, one is taken as the earlier. The deleted lines come from the input, not
     from what an earlier deletion left.
     """
-    marks = repeated_lines(df, id_col, text_col, **settings)
+    marks = stored(repeated_lines(df, id_col, text_col, **settings), "repeated_lines")
     lines = F.split(text_col, "\n")
     rows = df.drop("line_counts").select(F.struct("*").alias("row"), document_key(id_col, text_col), F.size(lines).alias("lines"))
-    joined = rows.join(marks, "doc", "left").select("row.*", F.struct(
+    asked = possibly_in(rows, marks, "doc")
+    touched = asked.where("possible").join(marks, "doc", "left")
+    joined = touched.unionByName(asked.where("not possible"), allowMissingColumns=True).select("row.*", F.struct(
         F.coalesce("lines", F.lit(0)).alias("lines"), F.coalesce(F.size("gone"), F.lit(0)).alias("removed")).alias("line_counts"), F.col("gone").alias("_gone"))
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_gone")
     text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(F.transform(kept, lambda k: F.get(lines, k)), "\n"))

@@ -25,7 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def _with_text(docs: DataFrame, columns: list[str], lost: str) -> DataFrame:
     """The columns of documents with n_chars counted again, without documents that lost all their text."""
-    left = docs.where(~(F.col(lost) > 0) | (F.trim(F.coalesce("text", F.lit(""))) != ""))
+    left = docs.where(~(F.col(lost) > 0) | F.coalesce("text", F.lit("")).rlike(r"\S"))
     return left.withColumn("n_chars", F.when(F.col(lost) > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))).select(columns)
 
 

@@ -29,6 +29,16 @@ def test_stages_keep_clean_documents_and_drop_copies(spark, tmp_path):
     assert {r.doc_id for r in pieces} == set(left)
 
 
+def test_copies_with_blank_lines_go_whole(spark, tmp_path):
+    """Made-up texts with headings and blank lines between paragraphs."""
+    rng = random.Random(3)
+    text = "\n\n".join(["A heading", sentence(rng, 20), "Short paragraph", sentence(rng, 20)])
+    rows = [(1, text, 0), (2, text, 0), (3, f"own start\n\n{text}\n\nown end", 0), (4, f"\n{text}\n\n", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    left = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path)).collect()}
+    assert left == {1: text, 3: "own start\n\n\nown end"}
+
+
 def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
