@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.llm import (bottom_k_groups, cutting_stock, merged_transforms, multiset_fingerprints, norm_pruned_search, patience_lines, piece_agenda,
+from cohortwise.llm import (bottom_k_groups, cutting_stock, letter_profiles, merged_transforms, multiset_fingerprints, norm_pruned_search, patience_lines, piece_agenda,
                             positive_unlabelled, ranked_merges, suffix_tree_scores)
 from cohortwise.sources.tables import table_path
 
@@ -77,3 +77,11 @@ def repeated_bytes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def suffix_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probabilities of all documents, learnt from four fifths of them."""
     return suffix_tree_scores.suffix_scores(documents(spark, tables_dir), F.crc32(F.col("doc_id").cast("string")) % 5 == 1)
+
+
+def languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Languages of all documents, learnt from four fifths of them; the other fifth is marked as held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = documents(spark, tables_dir)
+    found = letter_profiles.identify(docs, letter_profiles.learn(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
