@@ -51,6 +51,12 @@ def version_start(opened, contracted) -> Column:
     return F.coalesce(as_col(opened), as_col(contracted))
 
 
-def format_rate(rate) -> Column:
-    """A ratio shown as a percentage with two decimals, e.g. 0.4286 -> '42.86%'."""
-    return F.concat(F.format_number(as_col(rate) * 100, 2), F.lit("%"))
+def format_rate(part, whole) -> Column:
+    """part of whole as a percentage with two decimals, e.g. 3 of 7 -> '42.86%'.
+
+    Both are counts. Exact halves are rounded up, which whole numbers tell apart
+    without error; large rates have no separators, and a whole of 0 gives NULL.
+    """
+    part, whole = as_col(part).cast("decimal(20,0)"), as_col(whole).cast("decimal(20,0)")
+    hundredths = F.floor((part * 20000 + whole) / F.when(whole != 0, whole * 2))
+    return F.concat((hundredths.cast("decimal(38,0)") / 100).cast("decimal(38,2)").cast("string"), F.lit("%"))

@@ -192,16 +192,33 @@ def event_funnel(events: DataFrame, steps=DEFAULT_STEPS, start=None, end=None,
     return later_step_times(tagged, anchors, len(steps), window_days)
 
 
-def conditional_funnel(events: DataFrame, steps, enters: Column, counts_on: Callable[[Column], Column]) -> DataFrame:
+def active_users(events: DataFrame, anchors: DataFrame, counts_on: Callable[[Column], Column]) -> DataFrame:
+    """Anchored users with an event of any type, unknown ones included, on a day that counts_on accepts.
+
+    Events are reduced to one row per user and day first.
+    """
+    days = known_users(events).select("user_id", utc_date("created_at").alias("event_date")).distinct()
+    distance = F.datediff("event_date", utc_date("anchor_time"))
+    return days.join(anchors, "user_id").where(counts_on(distance)).select("user_id").distinct()
+
+
+def conditional_funnel(events: DataFrame, steps, enters: Column, counts_on: Callable[[Column], Column],
+                       names: DataFrame | None = None, only_active: bool = False) -> DataFrame:
     """The funnel for any condition on entry and on the conversion window.
 
     enters is a predicate on created_at: a user's first step-1 event that meets it
     is the anchor.  counts_on takes the calendar days since the anchor and says
     whether a later step counts, for example lambda days: days.between(1, 7).
+
+    With a code lookup in names, steps are event names.  only_active leaves out
+    users without any event, of whatever type, on a day that counts; otherwise
+    every user who enters has a row.
     """
-    tagged = tag_steps(events, steps)
+    tagged = tag_steps(events, steps) if names is None else tag_named_steps(events, names, steps)
     anchors = (tagged.where((F.col("step") == 1) & enters).groupBy("user_id")
                .agg(F.min("created_at").alias("anchor_time")))
+    if only_active:
+        anchors = anchors.join(active_users(events, anchors, counts_on), "user_id", "left_semi")
     return later_step_times(tagged, anchors, len(steps), None, counts_on)
 
 
@@ -217,6 +234,20 @@ def codes_of_names(names: DataFrame, step_names) -> list[frozenset] | None:
     return [frozenset(r["enum"] for r in found if r["event_name"] in s) for s in wanted]
 
 
+def tag_named_steps(events: DataFrame, names: DataFrame, step_names) -> DataFrame:
+    """tag_steps for steps given by event name, a list of names or a predicate on event_name.
+
+    Names are looked up first, so that the scan reads only events with their codes.
+    """
+    codes = codes_of_names(names, step_names)
+    if codes is not None:
+        return tag_steps(events, codes)
+    specs = [s if isinstance(s, Column) else F.col("event_name").isin(list(s)) if isinstance(s, (list, tuple, set, frozenset))
+             else F.col("event_name") == F.lit(s) for s in step_names]
+    named = with_event_names(events.select("user_id", "event_type", "created_at"), names.select("enum", "event_name"))
+    return tag_steps(named, specs)
+
+
 def named_event_funnel(events: DataFrame, names: DataFrame, step_names, start, end,
                        window_days: int | None = None) -> DataFrame:
     """The funnel with steps chosen by event name through the code lookup.
@@ -224,16 +255,8 @@ def named_event_funnel(events: DataFrame, names: DataFrame, step_names, start, e
     Names compare exactly; a name held by several codes matches all of them and
     unknown codes match nothing.  The entry range is on UTC dates, inclusive.
     Each step may also be given as a list of names or a Column predicate.
-    Names are looked up first, so that the scan reads only events with their codes.
     """
-    codes = codes_of_names(names, step_names)
-    if codes is not None:
-        tagged = tag_steps(events, codes)
-    else:
-        specs = [s if isinstance(s, Column) else F.col("event_name").isin(list(s)) if isinstance(s, (list, tuple, set, frozenset))
-                 else F.col("event_name") == F.lit(s) for s in step_names]
-        named = with_event_names(events.select("user_id", "event_type", "created_at"), names.select("enum", "event_name"))
-        tagged = tag_steps(named, specs)
+    tagged = tag_named_steps(events, names, step_names)
     lo, hi = _window_bounds(start, end, window_days, by_date=True)
     tagged = _prune(tagged, lo, hi)
     anchors = funnel_anchors(tagged, start, end, by_date=True)

@@ -6,12 +6,11 @@ so it shuffles one partial row per task and group.
 
 from __future__ import annotations
 
-
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.functions.dates import as_date, entry_period, past_window, timeframe, utc_date
+from cohortwise.functions.money import format_rate
 from cohortwise.operators.funnel import step_time_columns
 
 # The six conversion rates of a four-step funnel, in their fixed numbering:
@@ -100,6 +99,20 @@ def monthly_mature_report(funnel: DataFrame, window_days: int, as_of) -> DataFra
     return mature_cohorts(report, "entry_month", "month", window_days, as_of)
 
 
+def funnel_trend(funnel: DataFrame, window_days: int, as_of, grains=("date", "week", "month", "quarter", "year")) -> DataFrame:
+    """Step counts by day, week, month, quarter and year of entry, with the six rates as percentages.
+
+    Only users who entered more than window_days before as_of count. Users are counted
+    once, by day; the longer periods add up these few rows.
+    """
+    due = funnel.where(past_window("event1_time", window_days, as_of))
+    daily = funnel_step_counts(due, [utc_date("event1_time").alias("day")])
+    periods = F.explode(F.array(*[F.struct(F.lit(g).alias("grain"), (F.col("day") if g == "date" else F.trunc("day", g)).alias("period_start")) for g in grains]))
+    counts = [f"event_{k}_count" for k in range(1, 5)]
+    sums = daily.select(periods.alias("p"), *counts).groupBy("p.grain", "p.period_start").agg(*[F.sum(c).alias(c) for c in counts])
+    return sums.select("*", *[format_rate(f"event_{a}_count", f"event_{b}_count").alias(f"conversion_rate{i}") for i, (a, b) in enumerate(CONVERSION_RATES, 1)])
+
+
 def entry_date(funnel: DataFrame) -> DataFrame:
     return funnel.withColumn("entry_date", utc_date("event1_time"))
 
@@ -111,6 +124,6 @@ def date_range_days(start, end) -> int:
 __all__ = [
     "CONVERSION_RATES", "funnel_step_counts", "funnel_conversion_rates", "funnel_report",
     "with_entry_dimensions", "weekly_funnel_report", "weekday_funnel_report", "mature_cohorts",
-    "monthly_mature_report", "entry_date", "period_end", "ratio", "reached_all", "date_range_days",
+    "monthly_mature_report", "funnel_trend", "entry_date", "period_end", "ratio", "reached_all", "date_range_days",
 ]
 

@@ -311,13 +311,16 @@ def subscription_base(spans: DataFrame, first="2021-01-01", last="2025-07-01") -
                       F.coalesce(twelfths_to_double("_x12"), F.lit(0.0)).alias("mrr"))
 
 
-def account_mrr_by_month(spans: DataFrame, first="2021-01-01", last="2025-07-01") -> DataFrame:
-    """Net MRR and distinct live subscriptions per account on each month start."""
+def account_months(spans: DataFrame, first="2021-01-01", last="2025-07-01") -> DataFrame:
+    """Live subscriptions and twelve times the exact net MRR per account on each month start."""
     rows = in_force_months(spans, first, last)
     per_sub = rows.groupBy("account_id", "as_of", "subscription_id").agg(F.sum("_mrr_x12").alias("_x12"))
-    per_acct = per_sub.groupBy("account_id", "as_of").agg(F.count(F.lit(1)).alias("subscriptions"),
-                                                          F.sum("_x12").alias("_x12"))
-    return per_acct.select("account_id", "as_of", "subscriptions", twelfths_to_double("_x12").alias("mrr"))
+    return per_sub.groupBy("account_id", "as_of").agg(F.count(F.lit(1)).alias("subscriptions"), F.sum("_x12").alias("_x12"))
+
+
+def account_mrr_by_month(spans: DataFrame, first="2021-01-01", last="2025-07-01") -> DataFrame:
+    """Net MRR and distinct live subscriptions per account on each month start."""
+    return account_months(spans, first, last).select("account_id", "as_of", "subscriptions", twelfths_to_double("_x12").alias("mrr"))
 
 
 def product_mrr_by_month(plan_discounts: DataFrame, spans: DataFrame, first="2021-01-01",

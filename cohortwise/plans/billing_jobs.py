@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from cohortwise.operators import discounts as dc
 from cohortwise.operators import quality as qa
+from cohortwise.operators import revenue as rv
 from cohortwise.operators import subscriptions as sv
 from cohortwise.session import new_work_dir
-from cohortwise.sources.tables import publish_model, read_table
+from cohortwise.sources.tables import publish_model, read_billing, read_table, table_path
 
 FIRST_MONTH = "2021-01-01"
 LAST_MONTH = "2025-07-01"
@@ -128,6 +129,26 @@ def account_mrr_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sv.account_mrr_by_month(version_spans_model(spark, tables_dir), FIRST_MONTH, LAST_MONTH)
 
 
+def revenue_retention_by_cohort_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each account cohort's first MRR is left in every later month."""
+    months = sv.account_months(version_spans_model(spark, tables_dir), FIRST_MONTH, LAST_MONTH)
+    return rv.revenue_retention(months, LAST_MONTH)
+
+
+def product_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that each version added, dropped or kept, from the stored plan discounts and versions."""
+    subs, amends, _, _ = billing_tables(spark, tables_dir)
+    plans = plan_discounts_model(spark, tables_dir)
+    spans = publish_model(sv.version_spans(subs, amends, plans), "version_spans", new_work_dir(spark, "version_spans"))
+    return rv.product_changes(spans, plans)
+
+
+def subscription_milestones_job(spark: SparkSession, tables_dir: str, window_days: int = 730) -> DataFrame:
+    """When each subscription first added a product, renewed and cancelled within two years of its start."""
+    subs, amends = (read_billing(spark, kind, table_path(tables_dir, f"billing_{kind}")) for kind in ("subscription", "amendment"))
+    return rv.subscription_milestones(subs, amends, window_days)
+
+
 def product_mrr_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     pd = plan_discounts_model(spark, tables_dir)
     subs, amends, _, _ = billing_tables(spark, tables_dir)

@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortwise.functions.dates import add_days, as_date, past_window, utc_date, utc_timestamp
 from cohortwise.operators import events as ev_ops
 from cohortwise.operators import funnel as fn
 from cohortwise.operators import reporting as rp
+from cohortwise.operators.retention import dropoff_events, weekly_retention
 from cohortwise.session import new_work_dir
-from cohortwise.sources.tables import publish_model, read_table
+from cohortwise.sources.tables import publish_model, read_events, read_table, table_path
 
 # Event codes of the four report steps, in funnel order.
 FUNNEL_STEPS = (20, 60, 44, 0)
@@ -94,6 +96,45 @@ def later_days_report_job(spark: SparkSession, tables_dir: str, first_day: int =
     return rp.weekly_funnel_report(funnel, last_day, as_of)
 
 
+def funnel_trend_refresh_job(spark: SparkSession, tables_dir: str, start="2025-01-01", end="2025-06-30",
+                             window_days: int = 7, as_of="2025-06-30") -> DataFrame:
+    """Rebuild the named funnel and its trend by day, week, month, quarter and year of entry.
+
+    The tables funnel_trend_users and funnel_trend are written anew each time and
+    replaced whole; the trend reads the stored funnel.
+    """
+    funnel = publish_model(named_event_funnel_job(spark, tables_dir, start, end, window_days),
+                           "funnel_trend_users", new_work_dir(spark, "funnel_trend_users"))
+    return publish_model(rp.funnel_trend(funnel, window_days, as_of), "funnel_trend", new_work_dir(spark, "funnel_trend"))
+
+
+def next_week_funnel_job(spark: SparkSession, tables_dir: str, first_day: int = 1, last_day: int = 7,
+                         as_of="2025-04-01") -> DataFrame:
+    """What users who signed up on a working day in March did in the week after it.
+
+    Users who weren't seen again in that week are left out.  past_window tells
+    whether as_of lies outside the user's window.
+    """
+    entered = ev_ops.in_dates("created_at", MARCH_FIRST_DAY, MARCH_LAST_DAY) & (F.weekday(utc_date("created_at")) < 5)
+    in_window = lambda days: days.between(first_day, last_day)
+    funnel = fn.conditional_funnel(_events(spark, tables_dir), FUNNEL_STEP_NAMES, entered, in_window,
+                                   names=_names(spark, tables_dir), only_active=True)
+    return funnel.select(*FUNNEL_COLUMNS, past_window("event1_time", in_window, as_of).alias("past_window"))
+
+
+def funnel_dropoff_events_job(spark: SparkSession, tables_dir: str, window_days: int = WINDOW_DAYS) -> DataFrame:
+    """The last thing that March signups did before they left the funnel, from the stored funnel."""
+    funnel = event_funnel_job(spark, tables_dir, window_days=window_days)
+    after = add_days(utc_timestamp(as_date(MARCH_END)), window_days + 1)
+    events = _events(spark, tables_dir).where((F.col("created_at") >= utc_timestamp(MARCH_START)) & (F.col("created_at") < after))
+    return dropoff_events(funnel, events, _names(spark, tables_dir), window_days)
+
+
+def retention_by_cohort_week_job(spark: SparkSession, tables_dir: str, start="2025-01-01", end="2025-06-30") -> DataFrame:
+    """Share of each signup week's users who were active in each following week."""
+    return weekly_retention(read_events(spark, table_path(tables_dir, "user_events")), SIGNUP, start, end)
+
+
 def mature_cohort_report_job(spark: SparkSession, tables_dir: str, start="2025-01-01 00:00:00",
                              end="2025-06-30 23:59:59.999999", window_days: int = 7,
                              as_of="2025-06-30") -> DataFrame:
@@ -218,7 +259,6 @@ def funnel_conversion_forecast_job(spark: SparkSession, tables_dir: str, as_of=N
     to the day by which 99 % of the log had arrived (one scalar aggregate), so
     that a few stragglers can't move it past every open window.
     """
-    from cohortwise.functions.dates import as_date, utc_date, utc_timestamp
     from cohortwise.operators.forecast import forecast_young_cohorts
 
     events = _events(spark, tables_dir)

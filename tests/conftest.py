@@ -13,7 +13,6 @@ time.tzset()
 
 from cohortwise.session import build_session
 
-SQL_DIR = Path(__file__).resolve().parent.parent / "cohortwise" / "plans" / "sql"
 TABLES = ["user_events", "event_type_enum", "app_users", "billing_subscription", "billing_amendment",
           "rate_plan_charge", "rate_plan_charge_tier"]
 
