@@ -21,6 +21,10 @@ from cohortwise.session import new_work_dir
 #: Lengths are told apart in so many steps of the width, which bounds the linear program: finer steps
 #: pad a little less (1 % at best), but its time grows with about the fourth power of their number.
 STEPS = 128
+#: New words that the library gets at a time; it takes longer for each word of long texts.
+WORDS_AT_ONCE = 200
+#: Pieces below a sixteenth of the width are bundled up to an eighth of it, and a bundle is planned as one piece.
+SHORT, BUNDLE = 16, 8
 #: The size of pieces that fill a sequence, apart from rests that nearly do.
 FULL = STEPS + 1
 
@@ -43,15 +47,15 @@ class WordTokens:
         special = [w for w in new if b"<|" in w]
         plain = [w for w in new if b"<|" not in w]
         self.cache.add(special, (np.array(self._ids(w.decode()), "<u4").tobytes() for w in special))
-        for k in range(0, len(plain), 2000):
-            part = plain[k: k + 2000]
+        for k in range(0, len(plain), WORDS_AT_ONCE):
+            part = plain[k: k + WORDS_AT_ONCE]
             ids = np.array(self._ids(self.divider.join([w.decode() for w in part])), "<u4")
             cuts = [0, *(np.flatnonzero(ids == self.divider_id) + 1).tolist(), len(ids) + 1]
             held = ids.tobytes()
             self.cache.add(part, (held[4 * a: 4 * (b - 1)] for a, b in zip(cuts, cuts[1:])))
 
     def _ids(self, text: str) -> list[int]:
-        return self.library.encode(text, add_special_tokens=False).ids
+        return self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit numbers."""
@@ -64,6 +68,8 @@ def token_pieces(df: DataFrame, tokenizer: str, width: int, end_id: int, divider
     """Cut each text's ids (and end_id after them) into pieces of `width` and a shorter rest.
 
     task and place number the pieces of one size (in STEPS) within a Spark task.
+    Short pieces that follow each other form bundles: these share size and place,
+    and `within` numbers the pieces of one.
     """
     def make():
         tokens = WordTokens(tokenizer, divider)
@@ -71,24 +77,38 @@ def token_pieces(df: DataFrame, tokenizer: str, width: int, end_id: int, divider
         end = np.array([end_id], "<u4").tobytes()
 
         def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-            rows = []
+            rows, bundle = [], []
+
+            def add(pieces: list[tuple]) -> None:
+                total = sum(p[2] for p in pieces)
+                size = -(-total * STEPS // width) if total < width else FULL
+                rows.extend((*p, size, seen[size], k) for k, p in enumerate(pieces))
+                seen[size] += 1
+
             for k, ids in enumerate(tokens.encode(batch.column("text").fill_null("").to_pylist())):
                 ids += end
                 total = len(ids) // 4
                 for start in range(0, total, width):
                     piece = ids[4 * start: 4 * (start + width)]
-                    size = -(-len(piece) // 4 * STEPS // width) if len(piece) < 4 * width else FULL
-                    rows.append((k, start, len(piece) // 4, zlib.crc32(piece), total, size, seen[size]))
-                    seen[size] += 1
-            of, *numbers = np.array(rows, np.int64).reshape(-1, 7).T
-            names = ("start", "length", "ids_crc32", "doc_tokens", "size", "place")
+                    row = (k, start, len(piece) // 4, zlib.crc32(piece), total)
+                    if row[2] * SHORT >= width:
+                        add([row])
+                        continue
+                    if bundle and (sum(p[2] for p in bundle) + row[2]) * BUNDLE > width:
+                        add(bundle)
+                        bundle = []
+                    bundle.append(row)
+            if bundle:
+                add(bundle)
+            of, *numbers = np.array(rows, np.int64).reshape(-1, 8).T
+            names = ("start", "length", "ids_crc32", "doc_tokens", "size", "place", "within")
             return pa.record_batch({"id": batch.column("id").take(pa.array(of)), **dict(zip(names, map(pa.array, numbers))),
                                     "task": pa.array(np.full(len(of), task))})
 
         return cut
 
     kind = df.schema["id"].dataType.simpleString()
-    return map_slices(df, make, f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long, size long, place long, task long")
+    return map_slices(df, make, f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long, size long, place long, within long, task long")
 
 
 def best_patterns(prices: np.ndarray, sizes: np.ndarray, room: int) -> Iterator[tuple[float, np.ndarray]]:
@@ -199,8 +219,8 @@ def pack(df: DataFrame, tokenizer: str, width: int = 2048, end_id: int = 1, divi
     """Pack texts into sequences of at most `width` tokens with little padding.
 
     tokenizer: the content of a tokenizer's JSON file, one that drops white space;
-    end_id follows each text; divider: a special token. Texts are cut at multiples
-    of the width only, so no text is cut more often than it must be. Full pieces
+    end_id follows each text; divider: a special token. Short rests are joined into
+    bundles before they are placed. Texts are cut at multiples of the width only, so no text is cut more often than it must be. Full pieces
     are sequences of their own; the shorter rests are combined after a plan that
     is made from their length histogram alone, and each takes the place in it that
     its rank among rests of its size gives.
@@ -215,9 +235,10 @@ def pack(df: DataFrame, tokenizer: str, width: int = 2048, end_id: int = 1, divi
     token_pieces(df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), tokenizer, width, end_id, divider).write.parquet(at)
     pieces = spark.read.parquet(at)
     rests = pieces.where(F.col("size") < FULL)
-    counts = rests.groupBy("size", "task").agg(F.count("*").alias("n"))
+    starts = rests.where("within = 0")
+    counts = starts.groupBy("size", "task").agg(F.count("*").alias("n"))
     before = counts.select("size", "task", (F.sum("n").over(Window.partitionBy("size").orderBy("task")) - F.col("n")).alias("before"))
-    plan = cutting_plan({r["size"]: r["n"] for r in rests.groupBy("size").agg(F.count("*").alias("n")).collect()})
+    plan = cutting_plan({r["size"]: r["n"] for r in starts.groupBy("size").agg(F.count("*").alias("n")).collect()})
 
     places: dict[int, list[tuple[int, int, int]]] = {}  # by size: places in the pattern, times, the first sequence
     total = 0
@@ -240,7 +261,7 @@ def pack(df: DataFrame, tokenizer: str, width: int = 2048, end_id: int = 1, divi
 
     ranked = rests.join(before, ["size", "task"]).withColumn("rank", F.col("before") + F.col("place")).drop("before", "place", "task")
     seated = ranked.mapInArrow(seat, T.StructType([*ranked.schema, T.StructField("sequence_id", T.LongType())]))
-    order = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
+    order = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank", "within")
     columns = [F.col("id").alias(id_col), "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     full = (pieces.where(F.col("size") == FULL).withColumn("offset", F.lit(0).cast("long"))
             .withColumn("sequence_id", (F.col("task") + 1) * F.lit(1 << 40) + F.col("place")))

@@ -5,7 +5,9 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortwise.llm.cutting_stock import cutting_plan, pack
@@ -65,6 +67,14 @@ def test_packed_pieces_hold_every_id_once(odd_documents, tokenizers_dir):
         assert end <= 64
 
 
+@pytest.mark.parametrize("text, tokens", [("", 1), ("the cat sat on the mat", 7)])
+def test_short_texts_need_few_sequences(spark, tokenizers_dir, text, tokens):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit(text).alias("text")).coalesce(2)
+    rows = pack(docs, (tokenizers_dir / "word_bpe_49k.json").read_text()).groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end")).collect()
+    assert sum(r.n for r in rows) == 20_000 * tokens and all(r.n == r.end <= 2048 for r in rows)
+    assert len(rows) <= 1.04 * 20_000 * tokens / 2048 + 2
+
+
 def test_plan_uses_up_the_histogram_with_little_waste():
     rng = np.random.default_rng(3)
     histogram = Counter(np.minimum(rng.lognormal(3, 1, 20_000).astype(int) + 1, 128).tolist())
