@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -112,25 +114,47 @@ def learn(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     return train(positive, unlabelled, float(prior))
 
 
-def score(df: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Score each whole text from 0 to 1: one row per input row with id_col and score.
-
-    A null text scores as an empty one. Other columns are left out, so their names
-    can't clash; null and repeated ids pass through.
-    """
+def scorer(weights: np.ndarray) -> Callable[[], Callable[[pa.Array], np.ndarray]]:
+    """What makes a task's function from texts to their scores. Only weights other than zero are sent to it."""
     columns = np.flatnonzero(weights)
     values = weights[columns]
 
-    def make():
+    def make() -> Callable[[pa.Array], np.ndarray]:
         table = np.zeros(WEIGHTS + 1)
         table[columns] = values
 
-        def each(batch: pa.RecordBatch) -> pa.RecordBatch:
-            found, counts = features(batch.column("text"), table[:-1] != 0)
+        def each(texts: pa.Array) -> np.ndarray:
+            found, counts = features(texts, table[:-1] != 0)
             sums = np.bincount(np.repeat(np.arange(len(counts)), counts), table[found], minlength=len(counts))
-            return pa.record_batch({"id": batch.column("id"), "score": pa.array(sigmoid(sums + table[-1]) if np.isfinite(table[-1]) else np.zeros(len(counts)))})
+            return sigmoid(sums + table[-1]) if np.isfinite(table[-1]) else np.zeros(len(counts))
 
         return each
 
+    return make
+
+
+def reject(df: DataFrame, weights: np.ndarray, limit: float = 0.5, text_col: str = "text") -> DataFrame:
+    """df without the rows whose text scores `limit` or more. All columns stay, whatever their names."""
+    new = scorer(weights)
+
+    def make():
+        scores = new()
+        return lambda batch: batch.filter(pa.array(scores(batch.column(text_col)) < limit))
+
+    return map_slices(df, make, df.schema, text_col)
+
+
+def score(df: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Score each whole text from 0 to 1: one row per input row with id_col and score.
+
+    A null text scores as an empty one. Other columns are left out, so their names
+    can't clash; null and repeated ids pass through.
+    """
+    new = scorer(weights)
+
+    def make():
+        scores = new()
+        return lambda batch: pa.record_batch({"id": batch.column("id"), "score": pa.array(scores(batch.column("text")))})
+
     rows = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return map_slices(rows, make, T.StructType([rows.schema["id"], T.StructField("score", T.DoubleType())])).withColumnRenamed("id", id_col)
