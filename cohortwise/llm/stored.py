@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from cohortwise.session import new_work_dir
 
 
+#: Ids and places differ little from row to row, so they are written as differences.
+_COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """df written as Parquet below spark.checkpoint.dir and read again: it survives lost executors and isn't worked out twice."""
     at = new_work_dir(df.sparkSession, job)
-    df.write.parquet(at)
+    df.write.options(**_COMPACT).parquet(at)
     return df.sparkSession.read.parquet(at)
 
 
