@@ -19,8 +19,7 @@ from cohortwise.sources.tables import table_path
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Reject documents that score 0.5 or more."""
     weights = positive_unlabelled.learn(docs, spark.read.parquet(table_path(tables_dir, "labels")))
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    return positive_unlabelled.score(rows, weights, id_col="row").where("score < 0.5").select("row.*")
+    return positive_unlabelled.reject(docs, weights, 0.5)
 
 
 def _with_text(docs: DataFrame, columns: list[str], lost: str) -> DataFrame:
