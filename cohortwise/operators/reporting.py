@@ -99,6 +99,16 @@ def monthly_mature_report(funnel: DataFrame, window_days: int, as_of) -> DataFra
     return mature_cohorts(report, "entry_month", "month", window_days, as_of)
 
 
+def plan_tier_funnel_report(funnel: DataFrame, users: DataFrame) -> DataFrame:
+    """Counts and rates by the plan tier that users gave, whatever its case and surrounding white space.
+
+    Users without a tier, or without a row in users, form one group with a NULL tier.
+    """
+    tier = F.lower(F.regexp_replace("plan_tier", r"^\s+|\s+$", ""))
+    tiers = users.select("user_id", F.when(tier != "", tier).alias("tier")).groupBy("user_id").agg(F.min("tier").alias("plan_tier"))
+    return funnel_report(funnel.join(tiers, "user_id", "left"), ["plan_tier"])
+
+
 def funnel_trend(funnel: DataFrame, window_days: int, as_of, grains=("date", "week", "month", "quarter", "year")) -> DataFrame:
     """Step counts by day, week, month, quarter and year of entry, with the six rates as percentages.
 
@@ -124,6 +134,6 @@ def date_range_days(start, end) -> int:
 __all__ = [
     "CONVERSION_RATES", "funnel_step_counts", "funnel_conversion_rates", "funnel_report",
     "with_entry_dimensions", "weekly_funnel_report", "weekday_funnel_report", "mature_cohorts",
-    "monthly_mature_report", "funnel_trend", "entry_date", "period_end", "ratio", "reached_all", "date_range_days",
+    "monthly_mature_report", "funnel_trend", "plan_tier_funnel_report", "entry_date", "period_end", "ratio", "reached_all", "date_range_days",
 ]
 

@@ -323,13 +323,29 @@ def account_mrr_by_month(spans: DataFrame, first="2021-01-01", last="2025-07-01"
     return account_months(spans, first, last).select("account_id", "as_of", "subscriptions", twelfths_to_double("_x12").alias("mrr"))
 
 
+def plans_in_force(plan_discounts: DataFrame, spans: DataFrame, first, last) -> DataFrame:
+    """Each plan beside every month start (as_of) on which its version is in force."""
+    dated = plan_discounts.join(spans.select(F.col("id").alias("_vid"), "start", "end"),
+                                F.col("subscription_id") == F.col("_vid"))
+    return in_force_months(dated, first, last)
+
+
+def mrr_by_billing_period(plan_discounts: DataFrame, spans: DataFrame, first, last) -> DataFrame:
+    """Plans and their net MRR in force per billing period on each month start.
+
+    Unknown periods (NULL) are a group of their own, and nothing is floored at
+    zero, so an over-discounted plan lowers its period's sum."""
+    net_x12 = F.col("mrr_no_discount") * F.lit(12) - F.col("discount_impact_x12")
+    agg = plans_in_force(plan_discounts, spans, first, last).groupBy("billing_period", "as_of").agg(
+        F.count(F.lit(1)).alias("plans"), F.sum(net_x12).alias("_net_x12"))
+    return agg.select("billing_period", "as_of", "plans", F.coalesce(twelfths_to_double("_net_x12"), F.lit(0.0)).alias("net_mrr"))
+
+
 def product_mrr_by_month(plan_discounts: DataFrame, spans: DataFrame, first="2021-01-01",
                          last="2025-07-01") -> DataFrame:
     """Gross and discounted MRR per product name on each month start; each plan
     is dated by its version's span (no floor on the net value)."""
-    dated = plan_discounts.join(spans.select(F.col("id").alias("_vid"), "start", "end"),
-                                F.col("subscription_id") == F.col("_vid"))
-    rows = in_force_months(dated, first, last)
+    rows = plans_in_force(plan_discounts, spans, first, last)
     net_x12 = F.col("mrr_no_discount") * F.lit(12) - F.col("discount_impact_x12")
     agg = rows.groupBy("name", "as_of").agg(
         F.count(F.lit(1)).alias("plans"),

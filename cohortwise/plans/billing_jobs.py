@@ -155,6 +155,13 @@ def product_mrr_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sv.product_mrr_by_month(pd, sv.version_spans(subs, amends, pd), FIRST_MONTH, LAST_MONTH)
 
 
+def mrr_by_billing_period_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net MRR in force per billing period on the first day of each month."""
+    pd = plan_discounts_model(spark, tables_dir)
+    subs, amends, _, _ = billing_tables(spark, tables_dir)
+    return sv.mrr_by_billing_period(pd, sv.version_spans(subs, amends, pd), FIRST_MONTH, LAST_MONTH)
+
+
 def current_subscriptions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sv.current_subscriptions(version_spans_model(spark, tables_dir))
 

@@ -84,6 +84,11 @@ def funnel_report_by_weekday_job(spark: SparkSession, tables_dir: str) -> DataFr
     return rp.weekday_funnel_report(named_event_funnel_job(spark, tables_dir))
 
 
+def funnel_report_by_plan_tier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """March funnel by plan tier, to compare conversion between tiers."""
+    return rp.plan_tier_funnel_report(named_event_funnel_job(spark, tables_dir), read_table(spark, tables_dir, "app_users"))
+
+
 def later_days_report_job(spark: SparkSession, tables_dir: str, first_day: int = 1, last_day: int = 7,
                           as_of="2025-03-20") -> DataFrame:
     """Weekly report of March signups that counts only steps taken on later days, not on the day of signup.
