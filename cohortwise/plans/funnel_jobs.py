@@ -159,7 +159,7 @@ def funnel_window_sweep_job(spark: SparkSession, tables_dir: str, max_window: in
 
 
 def funnel_step_lags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fn.funnel_step_lags(event_funnel_job(spark, tables_dir, publish_as=None))
+    return fn.funnel_step_lags(event_funnel_job(spark, tables_dir))
 
 
 def funnel_anchors_job(spark: SparkSession, tables_dir: str) -> DataFrame:

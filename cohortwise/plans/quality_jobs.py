@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.operators import quality as qa
 from cohortwise.operators import sketches as sk
-from cohortwise.operators import funnel as fn
-from cohortwise.plans.funnel_jobs import FUNNEL_STEPS, MARCH_END, MARCH_START, WINDOW_DAYS
+from cohortwise.plans.funnel_jobs import event_funnel_job
 from cohortwise.session import new_work_dir
 from cohortwise.sources.ingest import ingest_billing_exports, ingest_user_events
 from cohortwise.sources.tables import read_table
@@ -54,14 +53,9 @@ def approx_daily_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sk.approx_daily_users(read_table(spark, tables_dir, "user_events"), *HALF_YEAR)
 
 
-def _march_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fn.event_funnel(read_table(spark, tables_dir, "user_events"), FUNNEL_STEPS, MARCH_START, MARCH_END,
-                           WINDOW_DAYS)
-
-
 def approx_funnel_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sk.approx_funnel_report(_march_funnel(spark, tables_dir), "week")
+    return sk.approx_funnel_report(event_funnel_job(spark, tables_dir), "week")
 
 
 def conversion_time_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sk.conversion_time_quantiles(_march_funnel(spark, tables_dir))
+    return sk.conversion_time_quantiles(event_funnel_job(spark, tables_dir))
