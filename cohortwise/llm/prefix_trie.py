@@ -30,16 +30,15 @@ _DIGEST = ["high", "low"]
 
 
 def _running(rows: DataFrame, order: list[str], totals: dict[str, Column], aggregate) -> DataFrame:
-    """rows with running totals over each conversation, whose rows may lie in several ranges."""
+    """rows with running totals (sums or exclusive ors) over each conversation, whose rows may lie in several ranges."""
     here = Window.partitionBy("range", "conv_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy("conv_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ends = rows.groupBy("range", "conv_id").agg(*[aggregate(c).alias(f"_{n}") for n, c in totals.items()])
     before = ends.select("range", "conv_id", *[aggregate(f"_{n}").over(earlier).alias(f"_{n}") for n in totals]).where(
         " or ".join(f"_{n} is not null" for n in totals))
     both = rows.select("*", *[aggregate(c).over(here).alias(n) for n, c in totals.items()]).join(before, ["range", "conv_id"], "left")
-    joined = F.bit_xor if aggregate is F.bit_xor else None
-    return both.withColumns({n: F.col(n).bitwiseXOR(F.coalesce(f"_{n}", F.lit(0))) if joined else F.col(n) + F.coalesce(f"_{n}", F.lit(0))
-                             for n in totals}).drop(*[f"_{n}" for n in totals])
+    combine = Column.bitwiseXOR if aggregate is F.bit_xor else Column.__add__
+    return both.withColumns({n: combine(F.col(n), F.coalesce(f"_{n}", F.lit(0))) for n in totals}).drop(*[f"_{n}" for n in totals])
 
 
 def number_turns(conversations: DataFrame) -> DataFrame:
