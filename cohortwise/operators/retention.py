@@ -1,4 +1,4 @@
-"""Who comes back: weekly activity of signup cohorts, and the last thing done by those who left."""
+"""Who comes back: weekly activity of signup cohorts, sessions, first-day actions, and the last thing done by those who left."""
 
 from __future__ import annotations
 
@@ -74,3 +74,45 @@ def dropoff_events(funnel: DataFrame, events: DataFrame, names: DataFrame, windo
     counts = (left.join(latest, "user_id").groupBy("last_step", (-F.col("latest.order")).alias("event_type")).agg(F.count("*").alias("users"))
               .withColumn("of_step", F.sum("users").over(Window.partitionBy("last_step"))))
     return with_event_names(counts, names).select("last_step", "event_type", "event_name", "users", ratio("users", "of_step").alias("share"))
+
+
+def user_sessions(events: DataFrame, gap_minutes: int) -> DataFrame:
+    """Longest runs of a user's events in which each comes at most gap_minutes after the one before.
+
+    Events are first summed up by user and stretch of gap_minutes, as all within one
+    stretch belong together. So a user's window holds a row for each stretch of time,
+    however many events they have.
+    """
+    gap = gap_minutes * 60_000_000
+    stretches = (known_users(events).groupBy("user_id", F.floor(F.unix_micros("created_at") / gap).alias("stretch"))
+                 .agg(F.min("created_at").alias("started_at"), F.max("created_at").alias("ended_at"), F.count("*").alias("events")))
+    in_order = Window.partitionBy("user_id").orderBy("stretch")
+    pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
+    opened = stretches.withColumn("opens", F.when(pause <= gap, 0).otherwise(1))
+    numbered = opened.withColumn("session_number", F.sum("opens").over(in_order).cast("int"))
+    return numbered.groupBy("user_id", "session_number").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("events").alias("events"))
+
+
+def first_day_actions(funnel: DataFrame, events: DataFrame, names: DataFrame, signup: str, n_steps: int = 4) -> DataFrame:
+    """Conversion of users who did an action on their entry day, beside that of those who didn't.
+
+    An action is an event name other than signup, from the user's entry to the end of
+    that day (UTC). Users who took all steps on that day are left out, as any action
+    then would seem to go with converting. Event codes without a name are no actions.
+    """
+    entry = utc_date("event1_time")
+    in_a_day = reached_all(n_steps, n_steps)
+    for k in range(2, n_steps + 1):
+        in_a_day = in_a_day & (utc_date(f"event{k}_time") == entry)
+    users = funnel.where(~F.coalesce(in_a_day, F.lit(False))).select(
+        "user_id", F.col("event1_time").alias("anchor_time"), reached_all(n_steps, n_steps).alias("converted"))
+    total = users.agg(F.count("*").alias("users"), F.count_if("converted").alias("converted")).first()
+    dated = known_users(events).select("user_id", "event_type", "created_at", utc_date("created_at").alias("event_date"))
+    codes = within_window(dated, users.select("user_id", "anchor_time"), 0).select("user_id", "event_type").distinct()
+    actions = names.where(F.col("event_name") != signup).select(F.col("enum").alias("event_type"), "event_name").distinct()
+    did = codes.join(actions, "event_type").select("user_id", "event_name").distinct().join(users, "user_id")
+    counts = did.groupBy("event_name").agg(F.count("*").alias("users"), F.count_if("converted").alias("converted"))
+    counts = counts.withColumns({"other_users": F.lit(total.users) - F.col("users"), "other_converted": F.lit(total.converted) - F.col("converted")})
+    return counts.select("event_name", "users", "converted", ratio("converted", "users").alias("conversion_rate"),
+                         "other_users", "other_converted", ratio("other_converted", "other_users").alias("other_conversion_rate"))

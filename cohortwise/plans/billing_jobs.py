@@ -149,6 +149,20 @@ def subscription_milestones_job(spark: SparkSession, tables_dir: str, window_day
     return rv.subscription_milestones(subs, amends, window_days)
 
 
+def mrr_change_drivers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why MRR of existing subscriptions changed in each month."""
+    subs, amends, _, _ = billing_tables(spark, tables_dir)
+    plans = plan_discounts_model(spark, tables_dir)
+    spans = publish_model(sv.version_spans(subs, amends, plans), "version_spans", new_work_dir(spark, "version_spans"))
+    return rv.mrr_change_drivers(sv.version_deltas(spans), rv.product_changes(spans, plans))
+
+
+def subscription_survival_job(spark: SparkSession, tables_dir: str, until=LAST_MONTH) -> DataFrame:
+    """How long subscriptions last, by start year."""
+    subs, amends, _, _ = billing_tables(spark, tables_dir)
+    return rv.subscription_survival(subs, amends, until)
+
+
 def product_mrr_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     pd = plan_discounts_model(spark, tables_dir)
     subs, amends, _, _ = billing_tables(spark, tables_dir)

@@ -14,7 +14,7 @@ from cohortwise.functions.dates import add_days, as_date, past_window, utc_date,
 from cohortwise.operators import events as ev_ops
 from cohortwise.operators import funnel as fn
 from cohortwise.operators import reporting as rp
-from cohortwise.operators.retention import dropoff_events, weekly_retention
+from cohortwise.operators.retention import dropoff_events, first_day_actions, weekly_retention
 from cohortwise.session import new_work_dir
 from cohortwise.sources.tables import publish_model, read_events, read_table, table_path
 
@@ -140,6 +140,13 @@ def retention_by_cohort_week_job(spark: SparkSession, tables_dir: str, start="20
     return weekly_retention(read_events(spark, table_path(tables_dir, "user_events")), SIGNUP, start, end)
 
 
+def first_day_actions_job(spark: SparkSession, tables_dir: str, start="2025-01-01", end="2025-06-22", window_days: int = 7) -> DataFrame:
+    """Which actions on the signup day go with finishing the funnel, among users whose window has closed."""
+    funnel = publish_model(named_event_funnel_job(spark, tables_dir, start, end, window_days),
+                           "first_day_users", new_work_dir(spark, "first_day_users"))
+    return first_day_actions(funnel, _events(spark, tables_dir), _names(spark, tables_dir), FUNNEL_STEP_NAMES[0])
+
+
 def mature_cohort_report_job(spark: SparkSession, tables_dir: str, start="2025-01-01 00:00:00",
                              end="2025-06-30 23:59:59.999999", window_days: int = 7,
                              as_of="2025-06-30") -> DataFrame:

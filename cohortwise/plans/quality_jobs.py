@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.operators import quality as qa
 from cohortwise.operators import sketches as sk
+from cohortwise.operators.retention import user_sessions
 from cohortwise.plans.funnel_jobs import event_funnel_job
 from cohortwise.session import new_work_dir
 from cohortwise.sources.ingest import ingest_billing_exports, ingest_user_events
@@ -59,3 +60,8 @@ def approx_funnel_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conversion_time_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sk.conversion_time_quantiles(event_funnel_job(spark, tables_dir))
+
+
+def user_sessions_job(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of each user, from the clean event log: how often they come back, how long they stay and how much they do."""
+    return user_sessions(ingest_user_events_job(spark, tables_dir), gap_minutes)

@@ -9,7 +9,7 @@ from cohortwise.functions.dates import add_days
 from cohortwise.functions.money import format_rate
 from cohortwise.operators import funnel as fn
 from cohortwise.operators import revenue as rv
-from cohortwise.operators.retention import dropoff_events, weekly_retention
+from cohortwise.operators.retention import dropoff_events, first_day_actions, user_sessions, weekly_retention
 from cohortwise.plans import funnel_jobs as fj
 from cohortwise.sources.schemas import USER_EVENTS
 from cohortwise.sources.tables import read_events
@@ -92,6 +92,41 @@ def test_milestones_within_two_years(spark):
         ("a", d("2020-01-01"), d("2021-12-31"), d("2020-01-01"), None), ("c", d("2020-05-01"), None, None, None)}
 
 
+def test_sessions_end_after_more_than_half_an_hour(spark):
+    """User 1 pauses for exactly 30 minutes, then for a microsecond more, and stays past midnight."""
+    times = [(1, "2025-03-01 23:10"), (1, "2025-03-01 23:40"), (1, "2025-03-02 00:05"), (1, "2025-03-02 00:05"), (1, "2025-03-02 00:35:00.000001"), (2, "1969-12-31 23:59"), (2, "1970-01-01 00:01"), (None, "2025-03-01 10:00")]
+    got = {tuple(r) for r in user_sessions(log(spark, [(u, 5, t) for u, t in times]), 30).collect()}
+    assert got == {(1, 1, nts("2025-03-01 23:10"), nts("2025-03-02 00:05"), 4), (1, 2, nts("2025-03-02 00:35:00.000001"), nts("2025-03-02 00:35:00.000001"), 1),
+                   (2, 1, nts("1969-12-31 23:59"), nts("1970-01-01 00:01"), 2)}
+
+
+def test_first_day_actions_leave_out_who_did_all_in_a_day(spark):
+    """User 1 does all steps in a day; 2 converts later and does `tour` twice, by two codes; 3 does it before signing up; 4 a day after."""
+    events = log(spark, [(1, t, "2025-03-01 10:00") for t in (*STEPS, 7)] + [(2, t, "2025-03-02 10:00") for t in (20, 60, 7, 8, 9)] + [(2, 44, "2025-03-03 10:00"), (2, 0, "2025-03-03 10:00")] + [
+        (3, 7, "2025-03-02 09:00"), (3, 20, "2025-03-02 10:00"), (3, 60, "2025-03-02 10:00"), (4, 20, "2025-03-02 10:00"), (4, 7, "2025-03-03 00:00")])
+    names = spark.createDataFrame([(20, "signup"), (60, "space"), (7, "tour"), (8, "tour"), (9, None)], "enum int, event_name string")
+    funnel = fn.event_funnel(events, STEPS, "2025-03-01 00:00:00", "2025-03-31 00:00:00", 3)
+    assert {tuple(r) for r in first_day_actions(funnel, events, names, "signup").collect()} == {("tour", 1, 1, 1.0, 2, 0, 0.0), ("space", 2, 1, 0.5, 1, 0, 0.0)}
+
+
+def test_survival_counts_running_subscriptions_up_to_their_age(spark):
+    """Lost after 10 days: a (cancelled twice). Running: b for 5 days, c for 20. Lost after 20: d. A draft and an early cancellation don't count."""
+    starts = {"a": "2025-01-01", "b": "2025-01-26", "c": "2025-01-11", "d": "2025-01-02", "late": "2025-02-01"}
+    subs = spark.createDataFrame([(k, k, 1, d(day), None) for k, day in starts.items()], "id string, original_id string, version int, contract_effective_date date, is_deleted boolean")
+    rows = [("a", "2025-01-11", None), ("a", "2025-01-20", None), ("b", "2025-01-27", "Draft"), ("c", "2025-01-10", None), ("d", "2025-01-22", "Completed")]
+    amends = spark.createDataFrame([(s, "Cancellation", d(day), status) for s, day, status in rows], "subscription_id string, type string, effective_date date, status string")
+    got = [tuple(r) for r in rv.subscription_survival(subs, amends, "2025-01-31").orderBy("days").collect()]
+    assert got == [(2025, 10, 3, 1, pytest.approx(2 / 3)), (2025, 20, 2, 1, pytest.approx(1 / 3))]
+
+
+def test_drivers_add_up_to_the_change_in_mrr(spark):
+    """v1 drops a product of 5, adds one of 7, and keeps one whose quantity doubles while its MRR goes from 10 to 18; v2 has no products, v3 no predecessor."""
+    deltas = spark.createDataFrame([("v1", d("2025-01-05"), 1.0, D(120)), ("v2", d("2025-01-31"), 0.0, D(0)), ("v3", d("2025-01-31"), None, D(12))], "id string, start date, previous_mrr double, _delta_x12 decimal(38,8)")
+    changes = spark.createDataFrame([("v1", "removed", D(1), D(0), D(5), D(0)), ("v1", "added", D(0), D(1), D(0), D(7)), ("v1", "kept", D(2), D(4), D(10), D(18)), ("v1", "kept", D(0), D(4), D(0), D(1))],
+                                    "id string, change string, previous_quantity decimal(18,2), quantity decimal(18,2), previous_gross_mrr decimal(18,2), gross_mrr decimal(18,2)")
+    assert [tuple(r) for r in rv.mrr_change_drivers(deltas, changes).collect()] == [(d("2025-01-01"), 2, 7.0, -5.0, 10.0, -1.0, -1.0, 10.0)]
+
+
 def test_any_table_can_be_an_event_log(spark, tmp_path):
     spark.createDataFrame([(7, 3, ts("2025-02-28 12:00"), "more")], "who long, what int, at timestamp, note string").write.parquet(f"{tmp_path}/clicks")
     events = read_events(spark, f"{tmp_path}/clicks", {"user_id": "who", "event_type": "what", "created_at": "at"})
