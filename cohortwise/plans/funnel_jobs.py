@@ -17,6 +17,8 @@ from cohortwise.operators import reporting as rp
 from cohortwise.operators.retention import dropoff_events, first_day_actions, weekly_retention
 from cohortwise.session import new_work_dir
 from cohortwise.sources.tables import publish_model, read_events, read_table, table_path
+from cohortwise.streaming.event_stream import FunnelSpec
+from cohortwise.streaming.revisions import funnel_revisions, take_in_days
 
 # Event codes of the four report steps, in funnel order.
 FUNNEL_STEPS = (20, 60, 44, 0)
@@ -140,6 +142,14 @@ def retention_by_cohort_week_job(spark: SparkSession, tables_dir: str, start="20
     return weekly_retention(read_events(spark, table_path(tables_dir, "user_events")), SIGNUP, start, end)
 
 
+def funnel_revisions_job(spark: SparkSession, tables_dir: str, start="2025-01-01 00:00:00",
+                         end="2025-06-30 23:59:59.999999", window_days: int = 7) -> DataFrame:
+    """How late arrivals change funnel counts that were already reported, by arrival day and entry date."""
+    state = new_work_dir(spark, "funnel_revisions")
+    take_in_days(spark, _events(spark, tables_dir), state, FunnelSpec(FUNNEL_STEPS, start, end, window_days))
+    return funnel_revisions(spark, state, len(FUNNEL_STEPS))
+
+
 def first_day_actions_job(spark: SparkSession, tables_dir: str, start="2025-01-01", end="2025-06-22", window_days: int = 7) -> DataFrame:
     """Which actions on the signup day go with finishing the funnel, among users whose window has closed."""
     funnel = publish_model(named_event_funnel_job(spark, tables_dir, start, end, window_days),
