@@ -34,6 +34,15 @@ def matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     return out
 
 
+def one_per_id(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows without repeated ids; of several vectors with one id the smallest stays, by its first components that differ."""
+    if len(np.unique(ids)) == len(ids):
+        return ids, vectors
+    order = np.lexsort((*vectors.T[::-1], ids))
+    first = order[np.append(True, np.diff(ids[order]) != 0)]
+    return ids[first], vectors[first]
+
+
 def rotation(sample: np.ndarray) -> np.ndarray:
     """An orthogonal matrix whose first columns hold most of the vectors' length, from their singular value decomposition."""
     return np.linalg.svd(sample, full_matrices=True)[2].T if len(sample) else np.eye(sample.shape[1])
@@ -89,7 +98,8 @@ def top_products(df: DataFrame, is_query: Column, k: int = 5, scale: float = 256
 
     Components count as floor(scale * x). Vectors that are null or hold a null or
     non-finite component take no part, nor do rows without an id; shorter vectors
-    are filled up with zeros. Returns query_id, rank from 1, the id under its own
+    are filled up with zeros. Repeated rows count once; of different vectors with one
+    id, the smallest counts, by the first components that differ. Returns query_id, rank from 1, the id under its own
     name, and score, with ties to the smaller id.
 
     Queries and candidates are dealt into groups, and each group of queries meets each
@@ -106,8 +116,9 @@ def top_products(df: DataFrame, is_query: Column, k: int = 5, scale: float = 256
         return rows.withColumn(mine, F.pmod(F.xxhash64("id"), F.lit(parts))).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)).cast("array<long>")))
 
     def meet(left: pa.Table, right: pa.Table) -> pa.Table:
-        ids = left["id"].to_numpy()
-        rows, found, scores = best(ids, matrix(left["vector"], width), right["id"].to_numpy(), matrix(right["vector"], width), turn, k)
+        # groups are dealt by id, so all rows with one id meet here
+        ids, asked = one_per_id(left["id"].to_numpy(), matrix(left["vector"], width))
+        rows, found, scores = best(ids, asked, *one_per_id(right["id"].to_numpy(), matrix(right["vector"], width)), turn, k)
         return pa.table({"query_id": ids[rows], "found": found, "score": scores})
 
     met = (deal(queries, "block", blocks, "part", groups).groupBy("block", "part")

@@ -27,5 +27,14 @@ def test_top_products_equal_all_pairs(spark, monkeypatch, candidates, factor):
     assert {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in top_products(df, F.col("vec_id") % 50 == 0).collect()} == want
 
 
+@pytest.mark.parametrize("candidates", [16_384, 2])
+def test_repeated_ids_count_once(spark, monkeypatch, candidates):
+    """Query 0 and candidate 1 are repeated; id 2 has two vectors, of which the smaller one counts."""
+    monkeypatch.setattr(norm_pruned_search, "CANDIDATES", candidates)
+    rows = [(0, [1.0, 1.0]), (0, [1.0, 1.0]), (1, [3.0, 0.0]), (1, [3.0, 0.0]), (2, [1.0, 9.0]), (2, [1.0, 1.0]), (3, [0.5, 0.0])]
+    got = top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, k=3, scale=2.0)
+    assert sorted(tuple(r) for r in got.collect()) == [(0, 1, 1, 12), (0, 2, 2, 8), (0, 3, 3, 2)]
+
+
 def test_no_vectors(spark):
     assert not top_products(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).collect()
