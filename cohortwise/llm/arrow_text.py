@@ -106,8 +106,13 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 def running_hash(data: np.ndarray) -> np.ndarray:
     """Prefix sums of a polynomial in the bytes, from which `span_hash` takes any span's hash."""
-    out = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * powers(_BASE, len(data)), out=out[1:])
+    return running_sums(BYTE_VALUES[data])
+
+
+def running_sums(values: np.ndarray) -> np.ndarray:
+    """The same for a sequence of 64-bit values, such as the hashes of words."""
+    out = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers(_BASE, len(values)), out=out[1:])
     return out
 
 

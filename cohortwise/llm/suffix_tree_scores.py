@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,26 +10,25 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.llm.arrow_text import mix, slices, span_hash, words
+from cohortwise.llm.arrow_text import mix, running_sums, slices, span_hash, words
 from cohortwise.llm.stored import stored
 
-#: Words in the longest context.
-DEPTH = 2
-#: Contexts seen less often than this aren't tested, by their length.
-LEAST_SEEN = (0, 2, 8)
 #: How much weight the shorter context keeps; each context takes what serves it best.
 SHARES = (0.3, 0.8)
-#: Gain in nats over the shorter context that a context must show.
-LEAST_GAIN = 2.0
+#: Gain in nats over the shorter context that a context must show, in all and for each time it was seen.
+LEAST_GAIN, LEAST_EACH = 2.0, 0.05
 BLOCK_BYTES = 8 << 20
 #: Counts that one task adds up at once, on average.
 SUMMED = 3_000_000
+#: Bits of a single word's hash that are kept.
+WORD_BITS = 62
 START, END = np.uint64(1), np.uint64(2)
+COUNTS, GAINS = 0, 1
 
 
 def packed(values: np.ndarray) -> bytes:
     """Numbers by significance of their bytes, compressed."""
-    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes(), codec="zstd", asbytes=True)
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes(), codec="zstd", asbytes=True)
 
 
 def unpacked(held: bytes, n: int, kind: str) -> np.ndarray:
@@ -39,52 +38,72 @@ def unpacked(held: bytes, n: int, kind: str) -> np.ndarray:
 
 
 class Block:
-    """Some texts' words and the word sequences in them.
+    """Some texts' words, each text between a start and an end, and the tokens whose context may still grow.
 
-    tokens: the words of each text between a start and an end. grams[m]: the
-    distinct sequences of m + 1 tokens, hashed and sorted; which[m]: that of each
-    token, with the m tokens before it, or -1 near a text's start.
+    of and at: each token's text and its place there, 0 for the start. open: the
+    positions of the tokens that aren't settled; chance: the probability of each
+    under its longest retained context so far; seen: how often the next longer
+    context occurs in the texts to learn from, 0 if that isn't known yet.
     """
 
-    def __init__(self, tokens: np.ndarray, lengths: np.ndarray, trained: np.ndarray, bits: int):
-        self.lengths = lengths
+    def __init__(self, r: dict):
+        tokens = unpacked(r["words"], r["n_words"], "u8")[unpacked(r["tokens"], r["n_tokens"], "u4")]
+        lengths = np.array(r["lengths"], np.int64)
+        ends = np.cumsum(lengths)
+        tokens = np.insert(tokens, np.concatenate([ends - lengths, ends]), np.repeat([START, END], len(ends)))
+        lengths = lengths + 2
+        ends = np.cumsum(lengths)
+        tokens[ends - 1], tokens[ends - lengths] = END, START  # at one place an end comes before the next text's start
+        self.texts, self.running = len(lengths), running_sums(mix(tokens))
         self.of = np.repeat(np.arange(len(lengths)), lengths)
-        self.at = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        self.trained = trained[self.of]
-        self.grams, self.which = [], []
-        gram = np.zeros(len(tokens), np.uint64)
-        for m in range(DEPTH + 1):
-            gram = mix(tokens if m == 0 else np.append(np.uint64(0), gram[:-1]) * np.uint64(3) + tokens)
-            here = np.flatnonzero(self.at >= max(m, 1))
-            keys, inverse = np.unique(gram[here] >> np.uint64(64 - bits), return_inverse=True)
-            which = np.full(len(tokens), -1)
-            which[here] = inverse
-            self.grams.append(keys)
-            self.which.append(which)
-
-    def sums(self, m: int, weights: np.ndarray) -> np.ndarray:
-        """Add up weights of tokens by sequence; only texts to learn from count."""
-        there = self.trained & (self.which[m] >= 0)
-        return np.bincount(self.which[m][there], weights[there], minlength=len(self.grams[m]))
-
-
-def requests(block: int, kind: int, keys: np.ndarray, values: list[np.ndarray], bits: int, parts: int) -> Iterator[dict]:
-    """Rows that ask for the sums of values over all blocks, split by ranges of keys."""
-    cuts = np.searchsorted(keys, np.arange(parts + 1, dtype=np.float64) * 2.0 ** bits / parts)
-    for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
-        if a < b:
-            yield {"block": block, "kind": kind, "part": part, "n": int(b - a), "keys": packed(np.diff(keys[a:b], prepend=np.uint64(0))),
-                   "sums": [packed(v[a:b].astype(np.float32 if kind > DEPTH else np.float64)) for v in values]}
+        self.at = np.arange(len(tokens)) - np.repeat(ends - lengths, lengths)
+        self.open = np.flatnonzero(self.at > 0)
+        if r.get("open") is not None:
+            self.open = np.cumsum(unpacked(r["open"], r["n_open"], "u4"), dtype=np.int64)
+            self.chance = unpacked(r["chance"], r["n_open"], "f4").astype(np.float64)
+            self.seen = unpacked(r["seen"], r["n_open"], "u4").astype(np.int64)
+        self.learnt = ~np.array(r["held_out"], bool)[self.of[self.open]]
+
+    def contexts(self, length: int) -> np.ndarray:
+        """Hashes of the words before each open token."""
+        return mix(span_hash(self.running, self.open - length, self.open) + np.uint64(1))
+
+    def keys(self, length: int) -> np.ndarray:
+        """What a context length needs counted: each open token with its context, then the contexts not counted yet."""
+        together = span_hash(self.running, self.open - length, self.open + 1)
+        return np.append(together, self.contexts(length)[self.seen == 0]) if length else together
+
+    def by_text(self, values: np.ndarray, which: np.ndarray) -> np.ndarray:
+        """Add up values of the chosen open tokens by text."""
+        return np.bincount(self.of[self.open[which]], values[which], minlength=self.texts)
+
+    def left(self, which: np.ndarray, chance: np.ndarray, seen: np.ndarray) -> dict:
+        """The columns that keep the chosen open tokens for the next length."""
+        return {"open": packed(np.diff(self.open[which], prepend=0).astype(np.uint32)), "n_open": int(which.sum()),
+                "chance": packed(chance[which].astype(np.float32)), "seen": packed(np.minimum(seen[which], (1 << 32) - 1).astype(np.uint32))}
 
 
 ASKED = "block long, kind int, part int, n long, keys binary, sums array<binary>"
 ARROW_ASKED = pa.schema([("block", pa.int64()), ("kind", pa.int32()), ("part", pa.int32()), ("n", pa.int64()), ("keys", pa.binary()), ("sums", pa.list_(pa.binary()))])
+#: What a block holds beside its texts once their scores have begun.
+SCORED = pa.schema([("n_known", pa.list_(pa.int64())), ("base_score", pa.list_(pa.float64())), ("score", pa.list_(pa.float64())),
+                    ("open", pa.binary()), ("n_open", pa.int64()), ("chance", pa.binary()), ("seen", pa.binary())])
+WIDTH = {COUNTS: "f8", GAINS: "f4"}
+
+
+def requests(block: int, kind: int, hashes: np.ndarray, weights: list[np.ndarray], bits: int, parts: int) -> list[dict]:
+    """Rows that ask for the sums of weights by hash over all blocks, split by ranges of hashes."""
+    keys, which = np.unique(hashes >> np.uint64(64 - bits), return_inverse=True)
+    sums = [np.bincount(which, w, minlength=len(keys)).astype(WIDTH[kind]) for w in weights]
+    cuts = np.searchsorted(keys, np.arange(parts + 1, dtype=np.float64) * 2.0 ** bits / parts)
+    return [{"block": block, "kind": kind, "part": part, "n": int(b - a), "keys": packed(np.diff(keys[a:b], prepend=np.uint64(0))), "sums": [packed(v[a:b]) for v in sums]}
+            for part, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
 
 
 def totals(rows: pa.Table) -> pa.Table:
     """Answer the requests of one range: the same rows with sums over all blocks, and a row of the range's own totals (block -1)."""
     asked = rows.to_pylist()
-    kind = "f4" if asked[0]["kind"] > DEPTH else "f8"
+    kind = WIDTH[asked[0]["kind"]]
     keys = np.concatenate([np.cumsum(unpacked(r["keys"], r["n"], "u8"), dtype=np.uint64) for r in asked])
     distinct, which = np.unique(keys, return_inverse=True)
     ends = np.cumsum([0, *(r["n"] for r in asked)])
@@ -96,14 +115,24 @@ def totals(rows: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(asked, ARROW_ASKED)
 
 
-def answered(asked: DataFrame, job: str) -> DataFrame:
-    return stored(asked.groupBy("kind", "part").applyInArrow(totals, ASKED), job)
+def answered(asked: DataFrame) -> DataFrame:
+    return stored(asked.groupBy("kind", "part").applyInArrow(totals, ASKED), "suffix_tree")
 
 
-def read_answers(rows: pa.Table, kind: int, count: int) -> list[np.ndarray]:
-    """A block's sums of one kind, in the order of its keys."""
+def answers(rows: pa.Table, kind: int, hashes: np.ndarray, bits: int) -> Iterator[np.ndarray]:
+    """The sums that a block's requests of one kind brought, for each of the hashes asked for."""
     mine = sorted((r for r in rows.to_pylist() if r["kind"] == kind), key=lambda r: r["part"])
-    return [np.concatenate([np.zeros(0), *(unpacked(r["sums"][k], r["n"], "f4" if kind > DEPTH else "f8") for r in mine)]) for k in range(count)]
+    which = np.unique(hashes >> np.uint64(64 - bits), return_inverse=True)[1]
+    for k in range(len(mine[0]["sums"]) if mine else 0):
+        yield np.concatenate([unpacked(r["sums"][k], r["n"], WIDTH[kind]) for r in mine])[which]
+
+
+def counted(b: Block, rows: pa.Table, length: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often each open token stands after its context in the texts to learn from, and how often the context does."""
+    found = next(answers(rows, COUNTS, b.keys(length), bits), np.zeros(0))
+    context = b.seen.astype(np.float64)
+    context[b.seen == 0] = found[len(b.open):]
+    return found[:len(b.open)], context
 
 
 def suffix_scores(df: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -112,10 +141,11 @@ def suffix_scores(df: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     Words are lower-cased in A-Z and end at ASCII white space; each text ends with a
     token of its own. base_score takes every token by itself, with half a count
     added to each known one and to all unknown ones together. score uses the
-    longest retained context of up to DEPTH words before a token, mixed with the
-    shorter ones. A context is retained if it foretells the words that follow it in
-    the training texts better than the next shorter context does, each occurrence
-    being judged by the others.
+    longest retained context before a token, mixed with the shorter ones. A context
+    is retained if the one without its first word is, and if it foretells the words
+    that follow it in the training texts better than that one does, each occurrence
+    being judged by the others. Contexts have no greatest length: they grow by a word
+    at a time until none is retained.
 
     Returns one row per input row: id_col, held_out, n_tokens, n_known, train_tokens,
     base_score and score. A null text counts as empty. Without training text the
@@ -123,6 +153,7 @@ def suffix_scores(df: DataFrame, held_out: Column, id_col: str = "doc_id", text_
 
     Texts are handled in blocks. A block asks for the counts of its distinct word
     sequences, which are added up by hash range, so no task holds the whole model.
+    Tokens whose context can't grow are settled and ask no more.
     """
     job = "suffix_tree"
     docs = df.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
@@ -154,92 +185,84 @@ def suffix_scores(df: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         if held:
             yield block(held)
 
-    blocks = stored(docs.mapInArrow(tokenise, f"block long, ids array<{kind}>, lengths array<long>, held_out array<boolean>, words binary, n_words long, tokens binary, n_tokens long"), job)
+    held = f"block long, ids array<{kind}>, lengths array<long>, held_out array<boolean>, words binary, n_words long, tokens binary, n_tokens long"
+    scored = held + ", n_known array<long>, base_score array<double>, score array<double>, open binary, n_open long, chance binary, seen binary"
+    blocks = stored(docs.mapInArrow(tokenise, held), job)
     n = blocks.agg(F.sum("n_tokens")).first()[0] or 0
-    bits = min(62, n.bit_length() + 16)
+    bits = min(WORD_BITS, n.bit_length() + 16)
     parts = max(1, n // SUMMED)
 
-    def load(r: dict) -> Block:
-        tokens = unpacked(r["words"], r["n_words"], "u8")[unpacked(r["tokens"], r["n_tokens"], "u4")]
-        lengths = np.array(r["lengths"], np.int64)
-        ends = np.cumsum(lengths)
-        tokens = np.insert(tokens, np.concatenate([ends - lengths, ends]), np.repeat([START, END], len(ends)))
-        # at one place an end comes before the next text's start
-        ends = np.cumsum(lengths + 2)
-        tokens[ends - 1], tokens[ends - lengths - 2] = END, START
-        return Block(tokens, lengths + 2, ~np.array(r["held_out"], bool), bits)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for r in batch.to_pylist():
-                b = load(r)
-                for m in range(DEPTH + 1):
-                    yield pa.RecordBatch.from_pylist([*requests(r["block"], m, b.grams[m], [b.sums(m, np.ones(len(b.of)))], bits, parts)], ARROW_ASKED)
-
-    counts = answered(blocks.mapInArrow(count, ASKED), job)
-    summary = [unpacked(r["sums"][0], 2, "f8") for r in counts.where("block = -1 and kind = 0").select("sums").collect()]  # one row for each range
+    def count(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in range(batch.num_rows):
+                    r = batch.slice(row, 1).to_pylist()[0]
+                    b = Block(r)
+                    keys = b.keys(length)
+                    weights = b.learnt if len(keys) == len(b.open) else np.append(b.learnt, b.learnt[b.seen == 0])
+                    yield pa.RecordBatch.from_pylist(requests(r["block"], COUNTS, keys, [weights], bits if length else WORD_BITS, parts), ARROW_ASKED)
+
+        return each
+
+    def with_answers(state: DataFrame, rows: DataFrame, each: Callable[[dict, pa.Table], list[dict]], schema: str) -> DataFrame:
+        """Apply a function to each block and the answers to its requests."""
+        def run(left: pa.Table, right: pa.Table) -> pa.Table:
+            arrow = ARROW_ASKED if schema == ASKED else pa.schema([*(f for f in left.schema if f.name not in SCORED.names), *SCORED])
+            return pa.Table.from_pylist([x for r in left.to_pylist() for x in each(r, right)], arrow)
+
+        return state.groupBy("block").cogroup(rows.where("block >= 0").groupBy("block")).applyInArrow(run, schema)
+
+    counts = answered(blocks.mapInArrow(count(0), ASKED))
+    summary = [unpacked(r["sums"][0], 2, "f8") for r in counts.where("block = -1").select("sums").collect()]  # one row for each range
     total, distinct = np.sum(summary, axis=0) if summary else (0.0, 0.0)
 
-    def seen(b: Block, rows: pa.Table) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """For each token and context length, how often they were seen together and how often the context was."""
-        together = []
-        for m in range(DEPTH + 1):
-            found = np.append(read_answers(rows, m, 1)[0], 0)  # -1 takes the zero
-            together.append(found[b.which[m]])
-        ends = np.cumsum(b.lengths)
-        texts = together[0][ends[0] - 1]
-        context = [np.full(len(b.of), total)]
-        for m in range(1, DEPTH + 1):
-            before = np.append(0, together[m - 1][:-1])
-            context.append(np.where(b.at >= m, np.where((b.at == 1) & (m == 1), texts, before), 0))
-        return together, context
-
-    def base(found: np.ndarray) -> np.ndarray:
-        return (found + 0.5) / (total + 0.5 * (distinct + 1))
-
-    def contexts(b: Block, m: int) -> np.ndarray:
-        """The sequence number of each token's context of m words, -1 for none."""
-        return np.append(-1, b.which[m - 1][:-1]) * (b.at > m) - (b.at <= m)
-
-    def test(left: pa.Table, right: pa.Table) -> pa.Table:
-        out = []
-        for r in left.to_pylist():
-            b = load(r)
-            together, context = seen(b, right)
-            shorter = base(np.maximum(together[0] - 1, 0))
-            for m in range(1, DEPTH + 1):
-                others = np.maximum(together[m] - 1, 0) / np.maximum(context[m] - 1, 1)
-                which = contexts(b, m)
-                tested = b.trained & (which >= 0) & (context[m] >= LEAST_SEEN[m])
-                gains = [np.bincount(which[tested], np.log((1 - s) * others + s * shorter)[tested] - np.log(shorter)[tested], minlength=len(b.grams[m - 1])) for s in SHARES]
-                asked = np.bincount(which[(which >= 0) & (context[m] >= LEAST_SEEN[m])], minlength=len(b.grams[m - 1])) > 0
-                out += requests(r["block"], DEPTH + m, b.grams[m - 1][asked], [g[asked] for g in gains], bits, parts)
-                shorter = np.where(context[m] >= LEAST_SEEN[m], 0.5 * others + 0.5 * shorter, shorter)
-        return pa.Table.from_pylist(out, ARROW_ASKED)
-
-    by_block = lambda rows: rows.where("block >= 0").groupBy("block")
-    gains = answered(by_block(blocks).cogroup(by_block(counts)).applyInArrow(test, ASKED), job)
-
-    def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        tables = []
-        for r in left.to_pylist():
-            b = load(r)
-            together, context = seen(b, right)
-            chance = alone = base(together[0])
-            for m in range(1, DEPTH + 1):
-                which = contexts(b, m)
-                asked = np.bincount(which[(which >= 0) & (context[m] >= LEAST_SEEN[m])], minlength=len(b.grams[m - 1])) > 0
-                gain = np.zeros((len(SHARES), len(asked) + 1))
-                gain[:, :-1][:, asked] = read_answers(right, DEPTH + m, len(SHARES))
-                share = np.where(gain.max(axis=0) >= LEAST_GAIN, np.array(SHARES)[gain.argmax(axis=0)], 1.0)[which]
-                chance = (1 - share) * together[m] / np.maximum(context[m], 1) + share * chance
-            real = b.at > 0
-            add = lambda x: np.bincount(b.of[real], x[real], minlength=len(b.lengths))
-            tables.append(pa.table({"id": pa.array(r["ids"], left.schema.field("ids").type.value_type), "held_out": pa.array(r["held_out"], pa.bool_()), "n_tokens": b.lengths - 1,
-                                    "n_known": add(together[0] > 0).astype(np.int64), "train_tokens": np.full(len(b.lengths), int(total)),
-                                    "base_score": add(np.log10(alone)), "score": add(np.log10(chance))}))
-        return pa.concat_tables(tables) if tables else pa.table({})
-
-    scored = by_block(blocks).cogroup(by_block(counts.unionByName(gains))).applyInArrow(
-        score, f"id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
-    return scored.withColumnRenamed("id", id_col)
+    def begin(r: dict, rows: pa.Table) -> list[dict]:
+        b = Block(r)
+        found = next(answers(rows, COUNTS, b.keys(0), WORD_BITS))
+        chance = (found + 0.5) / (total + 0.5 * (distinct + 1))
+        before = np.append(0, found[:-1])
+        first, every = b.at[b.open] == 1, np.ones(len(b.open), bool)
+        going = first | (before >= 2)
+        base = np.log10(chance)
+        return [{**r, "n_known": b.by_text(found > 0, every).astype(np.int64), "base_score": b.by_text(base, every), "score": b.by_text(base, ~going),
+                 **b.left(going, chance, np.where(first, 0, before))}]
+
+    def test(length: int) -> Callable[[dict, pa.Table], list[dict]]:
+        def each(r: dict, rows: pa.Table) -> list[dict]:
+            b = Block(r)
+            together, context = counted(b, rows, length, bits)
+            tested = context >= 2
+            others = np.maximum(together - 1, 0) / np.maximum(context - 1, 1)
+            gains = [np.where(b.learnt, np.log((1 - s) * others / b.chance + s), 0)[tested] for s in SHARES]
+            return requests(r["block"], GAINS, b.contexts(length)[tested], gains, bits, parts)
+
+        return each
+
+    def extend(length: int) -> Callable[[dict, pa.Table], list[dict]]:
+        def each(r: dict, rows: pa.Table) -> list[dict]:
+            b = Block(r)
+            together, context = counted(b, rows, length, bits)
+            tested = context >= 2
+            gain = np.zeros((len(SHARES), len(b.open)))
+            for k, found in enumerate(answers(rows, GAINS, b.contexts(length)[tested], bits)):
+                gain[k, tested] = found
+            retained = gain.max(axis=0) >= np.maximum(LEAST_GAIN, LEAST_EACH * context)
+            share = np.where(retained, np.array(SHARES)[gain.argmax(axis=0)], 1.0)
+            chance = (1 - share) * together / np.maximum(context, 1) + share * b.chance
+            # the next longer context ends with the token before, which was counted after its own context if it was open
+            counts = np.full(len(b.of), -1.0)
+            counts[b.open] = together
+            longer = counts[b.open - 1]
+            going = retained & (b.at[b.open] > length) & ((longer < 0) | (longer >= 2))
+            return [{**r, "score": np.array(r["score"]) + b.by_text(np.log10(chance), ~going), **b.left(going, chance, np.maximum(longer, 0))}]
+
+        return each
+
+    state, length = stored(with_answers(blocks, counts, begin, scored), job), 0
+    while not state.where("n_open > 0").isEmpty():
+        length += 1
+        counts = answered(state.mapInArrow(count(length), ASKED))
+        gains = answered(with_answers(state, counts, test(length), ASKED))
+        state = stored(with_answers(state, counts.unionByName(gains), extend(length), scored), job)
+    each = state.select(F.inline(F.arrays_zip("ids", "held_out", "lengths", "n_known", "base_score", "score")))
+    return each.select(F.col("ids").alias(id_col), "held_out", (F.col("lengths") + 1).alias("n_tokens"), "n_known", F.lit(int(total)).cast("long").alias("train_tokens"), "base_score", "score")

@@ -15,7 +15,7 @@ from cohortwise.llm.merged_transforms import drop_repeated_bytes
 from cohortwise.llm.multiset_fingerprints import edited_neighbours, fingerprints, with_paragraphs, without_paragraphs
 from cohortwise.llm.patience_lines import drop_repeated_lines, longest_common_order
 from cohortwise.llm.positive_unlabelled import learn, score
-from cohortwise.llm.suffix_tree_scores import suffix_scores
+from cohortwise.llm.suffix_tree_scores import LEAST_EACH, LEAST_GAIN, SHARES, suffix_scores
 
 
 def sentence(rng, n):
@@ -166,6 +166,31 @@ def test_frequent_lines_keep_their_order_too(spark):
     assert [r.removed for r in drop_repeated_lines(rows).orderBy("doc_id").select("line_counts.removed").collect()] == [0, *[2] * 1099, 1]
 
 
+def tree_scores(texts, learnt, base):
+    """Log10 probabilities under a suffix tree held in plain dictionaries. texts: each one's tokens; learnt: which count."""
+    chance = {(t, i): base[w] for t, ws in enumerate(texts) for i, w in enumerate(ws)}
+    texts, growing, length = [("start", *ws) for ws in texts], set(chance), 1
+    while growing:
+        places = {}
+        for t, i in growing:
+            if i + 1 >= length:
+                places.setdefault(texts[t][i + 1 - length: i + 1], []).append((t, i))
+        growing = set()
+        for found in places.values():
+            after = Counter(texts[t][i + 1] for t, i in found if learnt[t])
+            n = sum(after.values())
+            if n < 2:
+                continue
+            gains = {s: sum(math.log((1 - s) * (after[texts[t][i + 1]] - 1) / (n - 1) / chance[t, i] + s) for t, i in found if learnt[t]) for s in SHARES}
+            s = max(gains, key=gains.get)
+            if gains[s] >= max(LEAST_GAIN, LEAST_EACH * n):
+                for t, i in found:
+                    chance[t, i] = (1 - s) * after[texts[t][i + 1]] / n + s * chance[t, i]
+                growing.update(found)
+        length += 1
+    return [sum(math.log10(chance[t, i]) for i in range(len(ws) - 1)) for t, ws in enumerate(texts)], length
+
+
 def test_suffix_scores(copies):
     held = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     docs = copies.where("doc_id is not null")
@@ -178,6 +203,10 @@ def test_suffix_scores(copies):
         r = got[i]
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (is_held(i), len(ws), sum(counts[w] > 0 for w in ws), total)
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in ws))
+    base = {w: (counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1)) for _, ws in words for w in ws}
+    expected, length = tree_scores([ws for _, ws in words], [not is_held(i) for i, _ in words], base)
+    assert length > 4  # the texts call for contexts of more than two words
+    assert [got[i].score for i, _ in words] == pytest.approx(expected, rel=1e-5)
     assert sum(r.score for r in got.values() if r.held_out) > sum(r.base_score for r in got.values() if r.held_out)
 
 
