@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -37,17 +38,29 @@ def unpacked(held: bytes, n: int, kind: str) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(plain, np.uint8).reshape(size, n).T).reshape(-1).view(kind)
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and which of them each key is. Hashing first is faster than sorting all."""
+    which, found = pd.factorize(keys)
+    order = np.argsort(found)
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    return found[order], rank[which]
+
+
 class Block:
     """Some texts' words, each text between a start and an end, and the tokens whose context may still grow.
 
     of and at: each token's text and its place there, 0 for the start. open: the
     positions of the tokens that aren't settled; chance: the probability of each
     under its longest retained context so far; seen: how often the next longer
-    context occurs in the texts to learn from, 0 if that isn't known yet.
+    context occurs in the texts to learn from or, if that isn't known yet, how often
+    the present one does, as a negative number. At first
+    every token is open, and chance is kept for each distinct word, the end being the last.
     """
 
     def __init__(self, r: dict):
-        tokens = unpacked(r["words"], r["n_words"], "u8")[unpacked(r["tokens"], r["n_tokens"], "u4")]
+        ranks = unpacked(r["tokens"], r["n_tokens"], "u4")
+        tokens = unpacked(r["words"], r["n_words"], "u8")[ranks]
         lengths = np.array(r["lengths"], np.int64)
         ends = np.cumsum(lengths)
         tokens = np.insert(tokens, np.concatenate([ends - lengths, ends]), np.repeat([START, END], len(ends)))
@@ -58,10 +71,14 @@ class Block:
         self.of = np.repeat(np.arange(len(lengths)), lengths)
         self.at = np.arange(len(tokens)) - np.repeat(ends - lengths, lengths)
         self.open = np.flatnonzero(self.at > 0)
-        if r.get("open") is not None:
+        self.word = np.insert(ranks, np.cumsum(r["lengths"]), r["n_words"])
+        self.seen = np.zeros(len(self.open), np.int64)
+        if r.get("chance") is not None and r["open"] is None:
+            self.chance = unpacked(r["chance"], r["n_words"] + 1, "f4").astype(np.float64)[self.word]
+        elif r.get("chance") is not None:
             self.open = np.cumsum(unpacked(r["open"], r["n_open"], "u4"), dtype=np.int64)
             self.chance = unpacked(r["chance"], r["n_open"], "f4").astype(np.float64)
-            self.seen = unpacked(r["seen"], r["n_open"], "u4").astype(np.int64)
+            self.seen = unpacked(r["seen"], r["n_open"], "i8")
         self.learnt = ~np.array(r["held_out"], bool)[self.of[self.open]]
 
     def contexts(self, length: int) -> np.ndarray:
@@ -71,7 +88,7 @@ class Block:
     def keys(self, length: int) -> np.ndarray:
         """What a context length needs counted: each open token with its context, then the contexts not counted yet."""
         together = span_hash(self.running, self.open - length, self.open + 1)
-        return np.append(together, self.contexts(length)[self.seen == 0]) if length else together
+        return np.append(together, self.contexts(length)[self.seen <= 0]) if length else together
 
     def by_text(self, values: np.ndarray, which: np.ndarray) -> np.ndarray:
         """Add up values of the chosen open tokens by text."""
@@ -80,7 +97,7 @@ class Block:
     def left(self, which: np.ndarray, chance: np.ndarray, seen: np.ndarray) -> dict:
         """The columns that keep the chosen open tokens for the next length."""
         return {"open": packed(np.diff(self.open[which], prepend=0).astype(np.uint32)), "n_open": int(which.sum()),
-                "chance": packed(chance[which].astype(np.float32)), "seen": packed(np.minimum(seen[which], (1 << 32) - 1).astype(np.uint32))}
+                "chance": packed(chance[which].astype(np.float32)), "seen": packed(seen[which].astype(np.int64))}
 
 
 ASKED = "block long, kind int, part int, n long, keys binary, sums array<binary>"
@@ -93,7 +110,7 @@ WIDTH = {COUNTS: "f8", GAINS: "f4"}
 
 def requests(block: int, kind: int, hashes: np.ndarray, weights: list[np.ndarray], bits: int, parts: int) -> list[dict]:
     """Rows that ask for the sums of weights by hash over all blocks, split by ranges of hashes."""
-    keys, which = np.unique(hashes >> np.uint64(64 - bits), return_inverse=True)
+    keys, which = distinct(hashes >> np.uint64(64 - bits))
     sums = [np.bincount(which, w, minlength=len(keys)).astype(WIDTH[kind]) for w in weights]
     cuts = np.searchsorted(keys, np.arange(parts + 1, dtype=np.float64) * 2.0 ** bits / parts)
     return [{"block": block, "kind": kind, "part": part, "n": int(b - a), "keys": packed(np.diff(keys[a:b], prepend=np.uint64(0))), "sums": [packed(v[a:b]) for v in sums]}
@@ -105,7 +122,7 @@ def totals(rows: pa.Table) -> pa.Table:
     asked = rows.to_pylist()
     kind = WIDTH[asked[0]["kind"]]
     keys = np.concatenate([np.cumsum(unpacked(r["keys"], r["n"], "u8"), dtype=np.uint64) for r in asked])
-    distinct, which = np.unique(keys, return_inverse=True)
+    which = pd.factorize(keys)[0]
     ends = np.cumsum([0, *(r["n"] for r in asked)])
     answers = [np.bincount(which, np.concatenate([unpacked(r["sums"][k], r["n"], kind) for r in asked])) for k in range(len(asked[0]["sums"]))]
     for a, b, r in zip(ends, ends[1:], asked):
@@ -122,17 +139,17 @@ def answered(asked: DataFrame) -> DataFrame:
 def answers(rows: pa.Table, kind: int, hashes: np.ndarray, bits: int) -> Iterator[np.ndarray]:
     """The sums that a block's requests of one kind brought, for each of the hashes asked for."""
     mine = sorted((r for r in rows.to_pylist() if r["kind"] == kind), key=lambda r: r["part"])
-    which = np.unique(hashes >> np.uint64(64 - bits), return_inverse=True)[1]
+    which = distinct(hashes >> np.uint64(64 - bits))[1]
     for k in range(len(mine[0]["sums"]) if mine else 0):
         yield np.concatenate([unpacked(r["sums"][k], r["n"], WIDTH[kind]) for r in mine])[which]
 
 
-def counted(b: Block, rows: pa.Table, length: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """How often each open token stands after its context in the texts to learn from, and how often the context does."""
+def counted(b: Block, rows: pa.Table, length: int, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How often each open token stands after its context in the texts to learn from, how often the context does, and whether it could be retained."""
     found = next(answers(rows, COUNTS, b.keys(length), bits), np.zeros(0))
     context = b.seen.astype(np.float64)
-    context[b.seen == 0] = found[len(b.open):]
-    return found[:len(b.open)], context
+    context[b.seen <= 0] = found[len(b.open):]
+    return found[:len(b.open)], context, (context >= 2) & (context != -b.seen)
 
 
 def suffix_scores(df: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -144,7 +161,8 @@ def suffix_scores(df: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     longest retained context before a token, mixed with the shorter ones. A context
     is retained if the one without its first word is, and if it foretells the words
     that follow it in the training texts better than that one does, each occurrence
-    being judged by the others. Contexts have no greatest length: they grow by a word
+    being judged by the others. A context seen as often as the one without its first
+    word is followed by the same words, so it isn't retained. Contexts have no greatest length: they grow by a word
     at a time until none is retained.
 
     Returns one row per input row: id_col, held_out, n_tokens, n_known, train_tokens,
@@ -199,7 +217,7 @@ def suffix_scores(df: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                     r = batch.slice(row, 1).to_pylist()[0]
                     b = Block(r)
                     keys = b.keys(length)
-                    weights = b.learnt if len(keys) == len(b.open) else np.append(b.learnt, b.learnt[b.seen == 0])
+                    weights = np.append(b.learnt, b.learnt[b.seen <= 0])[:len(keys)]
                     yield pa.RecordBatch.from_pylist(requests(r["block"], COUNTS, keys, [weights], bits if length else WORD_BITS, parts), ARROW_ASKED)
 
         return each
@@ -214,24 +232,21 @@ def suffix_scores(df: DataFrame, held_out: Column, id_col: str = "doc_id", text_
 
     counts = answered(blocks.mapInArrow(count(0), ASKED))
     summary = [unpacked(r["sums"][0], 2, "f8") for r in counts.where("block = -1").select("sums").collect()]  # one row for each range
-    total, distinct = np.sum(summary, axis=0) if summary else (0.0, 0.0)
+    total, vocabulary = np.sum(summary, axis=0) if summary else (0.0, 0.0)
 
     def begin(r: dict, rows: pa.Table) -> list[dict]:
         b = Block(r)
         found = next(answers(rows, COUNTS, b.keys(0), WORD_BITS))
-        chance = (found + 0.5) / (total + 0.5 * (distinct + 1))
-        before = np.append(0, found[:-1])
-        first, every = b.at[b.open] == 1, np.ones(len(b.open), bool)
-        going = first | (before >= 2)
-        base = np.log10(chance)
-        return [{**r, "n_known": b.by_text(found > 0, every).astype(np.int64), "base_score": b.by_text(base, every), "score": b.by_text(base, ~going),
-                 **b.left(going, chance, np.where(first, 0, before))}]
+        chance = (found + 0.5) / (total + 0.5 * (vocabulary + 1))
+        by_word, every = np.ones(r["n_words"] + 1, np.float32), np.ones(len(b.open), bool)
+        by_word[b.word] = chance
+        return [{**r, "n_known": b.by_text(found > 0, every).astype(np.int64), "base_score": b.by_text(np.log10(chance), every), "score": np.zeros(b.texts),
+                 "open": None, "n_open": len(b.open), "chance": packed(by_word)}]
 
     def test(length: int) -> Callable[[dict, pa.Table], list[dict]]:
         def each(r: dict, rows: pa.Table) -> list[dict]:
             b = Block(r)
-            together, context = counted(b, rows, length, bits)
-            tested = context >= 2
+            together, context, tested = counted(b, rows, length, bits)
             others = np.maximum(together - 1, 0) / np.maximum(context - 1, 1)
             gains = [np.where(b.learnt, np.log((1 - s) * others / b.chance + s), 0)[tested] for s in SHARES]
             return requests(r["block"], GAINS, b.contexts(length)[tested], gains, bits, parts)
@@ -241,20 +256,20 @@ def suffix_scores(df: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     def extend(length: int) -> Callable[[dict, pa.Table], list[dict]]:
         def each(r: dict, rows: pa.Table) -> list[dict]:
             b = Block(r)
-            together, context = counted(b, rows, length, bits)
-            tested = context >= 2
+            together, context, tested = counted(b, rows, length, bits)
             gain = np.zeros((len(SHARES), len(b.open)))
             for k, found in enumerate(answers(rows, GAINS, b.contexts(length)[tested], bits)):
                 gain[k, tested] = found
             retained = gain.max(axis=0) >= np.maximum(LEAST_GAIN, LEAST_EACH * context)
             share = np.where(retained, np.array(SHARES)[gain.argmax(axis=0)], 1.0)
             chance = (1 - share) * together / np.maximum(context, 1) + share * b.chance
-            # the next longer context ends with the token before, which was counted after its own context if it was open
+            # the next longer context ends with the token before, which was counted after its own context if it was open;
+            # if it occurs as often as this one, the same words follow both
             counts = np.full(len(b.of), -1.0)
             counts[b.open] = together
             longer = counts[b.open - 1]
-            going = retained & (b.at[b.open] > length) & ((longer < 0) | (longer >= 2))
-            return [{**r, "score": np.array(r["score"]) + b.by_text(np.log10(chance), ~going), **b.left(going, chance, np.maximum(longer, 0))}]
+            going = retained & (b.at[b.open] > length) & ((longer < 0) | (longer >= 2) & (longer < context))
+            return [{**r, "score": np.array(r["score"]) + b.by_text(np.log10(chance), ~going), **b.left(going, chance, np.where(longer < 0, -context, longer))}]
 
         return each
 

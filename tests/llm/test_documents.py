@@ -169,17 +169,17 @@ def test_frequent_lines_keep_their_order_too(spark):
 def tree_scores(texts, learnt, base):
     """Log10 probabilities under a suffix tree held in plain dictionaries. texts: each one's tokens; learnt: which count."""
     chance = {(t, i): base[w] for t, ws in enumerate(texts) for i, w in enumerate(ws)}
-    texts, growing, length = [("start", *ws) for ws in texts], set(chance), 1
+    texts, growing, length, seen = [("start", *ws) for ws in texts], set(chance), 1, {}
     while growing:
         places = {}
         for t, i in growing:
             if i + 1 >= length:
                 places.setdefault(texts[t][i + 1 - length: i + 1], []).append((t, i))
         growing = set()
-        for found in places.values():
+        for context, found in places.items():
             after = Counter(texts[t][i + 1] for t, i in found if learnt[t])
-            n = sum(after.values())
-            if n < 2:
+            n = seen[context] = sum(after.values())
+            if n < 2 or n == seen.get(context[1:]):
                 continue
             gains = {s: sum(math.log((1 - s) * (after[texts[t][i + 1]] - 1) / (n - 1) / chance[t, i] + s) for t, i in found if learnt[t]) for s in SHARES}
             s = max(gains, key=gains.get)
