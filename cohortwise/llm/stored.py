@@ -10,12 +10,23 @@ from cohortwise.session import new_work_dir
 
 #: Ids and places differ little from row to row, so they are written as differences.
 _COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
+#: Spark removes the shuffle files of a finished write if this is on.
+_FREES_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
-    """df written as Parquet below spark.checkpoint.dir and read again: it survives lost executors and isn't worked out twice."""
-    at = new_work_dir(df.sparkSession, job)
-    df.write.options(**_COMPACT).parquet(at)
+    """df written as Parquet below spark.checkpoint.dir and read again: it survives lost executors and isn't worked out twice.
+
+    The shuffle files behind it go once it is written, so a job of many steps needs
+    no more of the executors' disks than its largest step.
+    """
+    at, conf = new_work_dir(df.sparkSession, job), df.sparkSession.conf
+    before = conf.get(_FREES_SHUFFLES, "false")
+    conf.set(_FREES_SHUFFLES, "true")
+    try:
+        df.write.options(**_COMPACT).parquet(at)
+    finally:
+        conf.set(_FREES_SHUFFLES, before)
     return df.sparkSession.read.parquet(at)
 
 
