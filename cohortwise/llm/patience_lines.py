@@ -51,7 +51,7 @@ def aligned(pairs: pd.Series) -> pd.Series:
 def blocks(found: list[dict], least: int) -> Iterator[list[dict]]:
     """Join lines with at most blank ones between them to blocks, and leave out those with too few words."""
     block: list[dict] = []
-    for line in [*{x["at"]: x for x in sorted(found, key=lambda x: (x["at"], x["sure"]))}.values(), None]:
+    for line in [*{x["at"]: x for x in sorted(found, key=lambda x: x["at"])}.values(), None]:
         if block and (line is None or line["at"] != block[-1]["at"] + 1):
             if sum(x["words"] for x in block) >= least:
                 yield block
@@ -61,9 +61,9 @@ def blocks(found: list[dict], least: int) -> Iterator[list[dict]]:
 
 
 @F.pandas_udf(T.BooleanType())
-def undecided(found: pd.Series, least: pd.Series) -> pd.Series:
-    """Whether a line that isn't sure stands in a block that could go."""
-    return pd.Series([any(not x["sure"] for block in blocks(f, n) for x in block) for f, n in zip(found, least)], index=found.index, dtype=bool)
+def could_go(found: pd.Series, least: pd.Series) -> pd.Series:
+    """Whether the lines hold a block that is long enough."""
+    return pd.Series([any(True for _ in blocks(f, n)) for f, n in zip(found, least)], index=found.index, dtype=bool)
 
 
 @F.pandas_udf(POSITIONS)
@@ -117,31 +117,28 @@ def line_keys(docs: DataFrame) -> DataFrame:
 def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = BLOCK_WORDS) -> DataFrame:
     """Which lines to delete: one row for each text with any, its key and their positions from 0.
 
-    Two lines in a row that stand so in an earlier document need no alignment, so
-    copied passages are found whichever document they come from. For other lines,
-    the text is aligned with the first document that holds each of its lines and
-    pairs, and all lines that both share take part. These partners grow with the
-    number of lines, not with the square of a group.
+    The text is aligned with the first document that holds each of its lines, and
+    each two of them in a row, and all lines that both share take part. These
+    partners grow with the number of lines, not with the square of a group.
     """
     job, least = "repeated_lines", F.lit(least_words)
     keys = stored(line_keys(df.select(document_key(id_col, text_col), F.col(text_col).alias("text"))), job)
     holders = keys.groupBy("key").agg(F.min("doc").alias("earlier"), F.count("*").alias("held")).where("held > 1").drop("held")
     common = keys.join(holders, "key").where("earlier < doc")
-    line = lambda at, number, words, sure: F.struct(at.alias("at"), F.col(number).alias("line"), F.col(words).alias("words"), sure.alias("sure"))
-    pair = F.col("next_line").isNotNull()
-    lines = F.when(pair, F.array(line(F.col("at"), "line", "words", F.lit(True)), line(F.col("at") + 1, "next_line", "next_words", F.lit(True)))).otherwise(F.array(line(F.col("at"), "line", "words", F.lit(False))))
-    found = stored(common.groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list(lines))).alias("found"), F.collect_set("earlier").alias("earlier")), job)
+    line = lambda at, number, words: F.struct(at.alias("at"), F.col(number).alias("line"), F.col(words).alias("words"))
+    alone = line(F.col("at"), "line", "words")
+    lines = F.when(F.col("next_line").isNotNull(), F.array(alone, line(F.col("at") + 1, "next_line", "next_words"))).otherwise(F.array(alone))
+    found = common.groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list(lines))).alias("found"), F.collect_set("earlier").alias("earlier"))
+    pairs = stored(found.where(could_go("found", least)).select("doc", F.explode("earlier").alias("earlier")), job)
 
-    pairs = stored(found.where(undecided("found", least)).select("doc", F.explode("earlier").alias("earlier")), job)
     single = keys.where("next_line is null").select("doc", "key", "at", "line", "words")
     later = single.join(pairs.select("doc").distinct(), "doc", "left_semi").distinct().join(pairs, "doc")
     first = (single.join(pairs.select(F.col("earlier").alias("doc")).distinct(), "doc", "left_semi").distinct()
              .select(F.col("doc").alias("earlier"), "key", F.col("at").alias("first_at")))
     shared = later.join(first, ["earlier", "key"]).groupBy("doc", "earlier").agg(F.collect_list(F.struct("at", "first_at", "line", "words")).alias("shared"))
     matched = shared.select("doc", "shared", aligned("shared").alias("kept")).select(
-        "doc", F.explode(F.filter("shared", lambda x: F.array_contains("kept", x["at"]))).alias("x")).select("doc", "x.at", "x.line", "x.words", F.lit(True).alias("sure"))
-    every = found.select("doc", F.explode("found").alias("x")).select("doc", "x.*").where("sure").unionByName(matched)
-    return (every.groupBy("doc").agg(F.collect_set(F.struct("at", "line", "words", "sure")).alias("found"))
+        "doc", F.explode(F.filter("shared", lambda x: F.array_contains("kept", x["at"]))).alias("x"))
+    return (matched.groupBy("doc").agg(F.collect_set(F.struct("x.at", "x.line", "x.words")).alias("found"))
             .select("doc", long_blocks("found", least).alias("gone")).where(F.size("gone") > 0))
 
 

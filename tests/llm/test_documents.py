@@ -166,6 +166,14 @@ def test_frequent_lines_keep_their_order_too(spark):
     assert [r.removed for r in drop_repeated_lines(rows).orderBy("doc_id").select("line_counts.removed").collect()] == [0, *[2] * 1099, 1]
 
 
+def test_swapped_blocks_keep_one(spark):
+    """Made-up documents: the second has both blocks of the first in the other order, the third in the same order."""
+    a, b = (["\n".join(f"{w} line {k} of a block with ten words or more" for k in range(n)) for w, n in (("first", 2), ("second", 3))])
+    rows = spark.createDataFrame([(1, f"{a}\nmiddle\n{b}"), (2, f"{b}\nother words\n{a}"), (3, f"{a}\nnew\n{b}")], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_repeated_lines(rows).collect()}
+    assert got == {1: f"{a}\nmiddle\n{b}", 2: f"other words\n{a}", 3: "new"}
+
+
 def tree_scores(texts, learnt, base):
     """Log10 probabilities under a suffix tree held in plain dictionaries. texts: each one's tokens; learnt: which count."""
     chance = {(t, i): base[w] for t, ws in enumerate(texts) for i, w in enumerate(ws)}
