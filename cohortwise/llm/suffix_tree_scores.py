@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.llm.arrow_text import mix, running_sums, slices, span_hash, words
-from cohortwise.llm.stored import stored
+from cohortwise.llm.stored import StepTable, stored
 
 #: How much weight the shorter context keeps; each context takes what serves it best.
 SHARES = (0.3, 0.8)
 #: Gain in nats over the shorter context that a context must show, in all and for each time it was seen.
 LEAST_GAIN, LEAST_EACH = 2.0, 0.05
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES, SLICE = 8 << 20, 1 << 18
 #: Counts that one task adds up at once, on average.
 SUMMED = 3_000_000
 #: Bits of a single word's hash that are kept.
@@ -38,13 +38,19 @@ def unpacked(held: bytes, n: int, kind: str) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(plain, np.uint8).reshape(size, n).T).reshape(-1).view(kind)
 
 
-def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, and which of them each key is. Hashing first is faster than sorting all."""
-    which, found = pd.factorize(keys)
-    order = np.argsort(found)
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.arange(len(order))
-    return found[order], rank[which]
+def distinct(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct first bits of the hashes in order, and which of them each hash has."""
+    keys = hashes >> np.uint64(64 - bits)
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    # sorting places within the hashes is several times faster than sorting by them; it is right unless two keys differ only in the bits that places take
+    order = (np.sort(keys << np.uint64(64 - bits) & ~low | np.arange(len(keys), dtype=np.uint64)) & low).astype(np.int64)
+    found = keys[order]
+    if (found[1:] < found[:-1]).any():
+        return np.unique(keys, return_inverse=True)
+    new = np.append(True, found[1:] != found[:-1])[:len(found)]
+    which = np.empty(len(found), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return found[new], which
 
 
 class Block:
@@ -54,63 +60,66 @@ class Block:
     positions of the tokens that aren't settled; chance: the probability of each
     under its longest retained context so far; seen: how often the next longer
     context occurs in the texts to learn from or, if that isn't known yet, how often
-    the present one does, as a negative number. At first
-    every token is open, and chance is kept for each distinct word, the end being the last.
+    the present one does, as a negative number. At first every token is open, and
+    chance and the words' counts are kept for each distinct word, the end being the last.
     """
 
     def __init__(self, r: dict):
-        ranks = unpacked(r["tokens"], r["n_tokens"], "u4")
-        tokens = unpacked(r["words"], r["n_words"], "u8")[ranks]
-        lengths = np.array(r["lengths"], np.int64)
+        lengths = np.array(r["lengths"], np.int64) + 2
         ends = np.cumsum(lengths)
-        tokens = np.insert(tokens, np.concatenate([ends - lengths, ends]), np.repeat([START, END], len(ends)))
-        lengths = lengths + 2
-        ends = np.cumsum(lengths)
-        tokens[ends - 1], tokens[ends - lengths] = END, START  # at one place an end comes before the next text's start
-        self.texts, self.running = len(lengths), running_sums(mix(tokens))
+        inside = np.ones(lengths.sum(), bool)
+        inside[ends - 1] = inside[ends - lengths] = False
+        self.word = np.full(len(inside), r["n_words"], np.int64)  # a text has one start and one end, so both occur equally often
+        self.word[inside] = unpacked(r["tokens"], r["n_tokens"], "u4")
+        tokens = mix(np.append(unpacked(r["words"], r["n_words"], "u8"), END))[self.word]
+        tokens[ends - lengths] = mix(np.array([START]))[0]
+        self.texts, self.running = len(lengths), running_sums(tokens)
         self.of = np.repeat(np.arange(len(lengths)), lengths)
         self.at = np.arange(len(tokens)) - np.repeat(ends - lengths, lengths)
-        self.open = np.flatnonzero(self.at > 0)
-        self.word = np.insert(ranks, np.cumsum(r["lengths"]), r["n_words"])
-        self.seen = np.zeros(len(self.open), np.int64)
-        if r.get("chance") is not None and r["open"] is None:
-            self.chance = unpacked(r["chance"], r["n_words"] + 1, "f4").astype(np.float64)[self.word]
-        elif r.get("chance") is not None:
+        self.held_out = np.array(r["held_out"], bool)
+        if r.get("open") is None:
+            self.open = np.flatnonzero(self.at > 0)
+            if r.get("chance") is not None:
+                self.chance = unpacked(r["chance"], r["n_words"] + 1, "f4").astype(np.float64)[self.word[self.open]]
+                self.seen = unpacked(r["seen"], r["n_words"] + 1, "i8")[self.word[self.open - 1]]
+        else:
             self.open = np.cumsum(unpacked(r["open"], r["n_open"], "u4"), dtype=np.int64)
             self.chance = unpacked(r["chance"], r["n_open"], "f4").astype(np.float64)
             self.seen = unpacked(r["seen"], r["n_open"], "i8")
-        self.learnt = ~np.array(r["held_out"], bool)[self.of[self.open]]
+        self.learnt = ~self.held_out[self.of[self.open]]
 
-    def contexts(self, length: int) -> np.ndarray:
-        """Hashes of the words before each open token."""
-        return mix(span_hash(self.running, self.open - length, self.open) + np.uint64(1))
+    def contexts(self, length: int, which: np.ndarray) -> np.ndarray:
+        """Hashes of the words before the chosen open tokens."""
+        at = self.open[which]
+        return mix(span_hash(self.running, at - length, at) + np.uint64(1))
 
     def keys(self, length: int) -> np.ndarray:
         """What a context length needs counted: each open token with its context, then the contexts not counted yet."""
-        together = span_hash(self.running, self.open - length, self.open + 1)
-        return np.append(together, self.contexts(length)[self.seen <= 0]) if length else together
+        return np.append(span_hash(self.running, self.open - length, self.open + 1), self.contexts(length, self.seen <= 0))
 
     def by_text(self, values: np.ndarray, which: np.ndarray) -> np.ndarray:
         """Add up values of the chosen open tokens by text."""
         return np.bincount(self.of[self.open[which]], values[which], minlength=self.texts)
 
-    def left(self, which: np.ndarray, chance: np.ndarray, seen: np.ndarray) -> dict:
-        """The columns that keep the chosen open tokens for the next length."""
-        return {"open": packed(np.diff(self.open[which], prepend=0).astype(np.uint32)), "n_open": int(which.sum()),
-                "chance": packed(chance[which].astype(np.float32)), "seen": packed(seen[which].astype(np.int64))}
+    def keep(self, which: np.ndarray, chance: np.ndarray, seen: np.ndarray) -> dict:
+        """Go on with the chosen open tokens. Returns the columns that hold them for the next length."""
+        self.open, self.learnt, self.chance, self.seen = self.open[which], self.learnt[which], chance[which], seen[which].astype(np.int64)
+        return {"open": packed(np.diff(self.open, prepend=0).astype(np.uint32)), "n_open": len(self.open),
+                "chance": packed(self.chance.astype(np.float32)), "seen": packed(self.seen)}
 
 
 ASKED = "block long, kind int, part int, n long, keys binary, sums array<binary>"
 ARROW_ASKED = pa.schema([("block", pa.int64()), ("kind", pa.int32()), ("part", pa.int32()), ("n", pa.int64()), ("keys", pa.binary()), ("sums", pa.list_(pa.binary()))])
-#: What a block holds beside its texts once their scores have begun.
-SCORED = pa.schema([("n_known", pa.list_(pa.int64())), ("base_score", pa.list_(pa.float64())), ("score", pa.list_(pa.float64())),
-                    ("open", pa.binary()), ("n_open", pa.int64()), ("chance", pa.binary()), ("seen", pa.binary())])
+#: What is known of a block beside its texts. The rows that ask for the next length's counts stand in the same table, with a kind.
+SCORED = ASKED + ", n_known array<long>, base_score array<double>, score array<double>, open binary, n_open long, chance binary, seen binary"
+ARROW_SCORED = pa.schema([*ARROW_ASKED, ("n_known", pa.list_(pa.int64())), ("base_score", pa.list_(pa.float64())), ("score", pa.list_(pa.float64())),
+                          ("open", pa.binary()), ("n_open", pa.int64()), ("chance", pa.binary()), ("seen", pa.binary())])
 WIDTH = {COUNTS: "f8", GAINS: "f4"}
 
 
 def requests(block: int, kind: int, hashes: np.ndarray, weights: list[np.ndarray], bits: int, parts: int) -> list[dict]:
     """Rows that ask for the sums of weights by hash over all blocks, split by ranges of hashes."""
-    keys, which = distinct(hashes >> np.uint64(64 - bits))
+    keys, which = distinct(hashes, bits)
     sums = [np.bincount(which, w, minlength=len(keys)).astype(WIDTH[kind]) for w in weights]
     cuts = np.searchsorted(keys, np.arange(parts + 1, dtype=np.float64) * 2.0 ** bits / parts)
     return [{"block": block, "kind": kind, "part": part, "n": int(b - a), "keys": packed(np.diff(keys[a:b], prepend=np.uint64(0))), "sums": [packed(v[a:b]) for v in sums]}
@@ -118,38 +127,46 @@ def requests(block: int, kind: int, hashes: np.ndarray, weights: list[np.ndarray
 
 
 def totals(rows: pa.Table) -> pa.Table:
-    """Answer the requests of one range: the same rows with sums over all blocks, and a row of the range's own totals (block -1)."""
+    """Answer the requests of one range: the same rows with sums over all blocks, and a row of the range's own totals (block -1).
+
+    Of the gains by SHARES only the larger is answered, as a negative number if it is the second, and as 0 if it is too small to retain a context.
+    """
     asked = rows.to_pylist()
     kind = WIDTH[asked[0]["kind"]]
     keys = np.concatenate([np.cumsum(unpacked(r["keys"], r["n"], "u8"), dtype=np.uint64) for r in asked])
     which = pd.factorize(keys)[0]
     ends = np.cumsum([0, *(r["n"] for r in asked)])
-    answers = [np.bincount(which, np.concatenate([unpacked(r["sums"][k], r["n"], kind) for r in asked])) for k in range(len(asked[0]["sums"]))]
+    answer, *second = (np.bincount(which, np.concatenate([unpacked(r["sums"][k], r["n"], kind) for r in asked])).astype(kind) for k in range(len(asked[0]["sums"])))
+    for other in second:
+        answer = np.where(np.maximum(answer, other) < LEAST_GAIN, 0, np.where(other > answer, -other, answer))
     for a, b, r in zip(ends, ends[1:], asked):
-        r["keys"], r["sums"] = b"", [packed(x[which[a:b]].astype(kind)) for x in answers]
-    known = np.array([answers[0].sum(), np.count_nonzero(answers[0])], "f8")
+        r["keys"], r["sums"] = b"", [packed(answer[which[a:b]].astype(kind))]
+    known = np.array([answer.sum(dtype="f8"), np.count_nonzero(answer)], "f8")
     asked.append({**asked[0], "block": -1, "n": 2, "keys": b"", "sums": [packed(known)]})
     return pa.Table.from_pylist(asked, ARROW_ASKED)
 
 
-def answered(asked: DataFrame) -> DataFrame:
-    return stored(asked.groupBy("kind", "part").applyInArrow(totals, ASKED), "suffix_tree")
+def answered(asked: DataFrame) -> StepTable:
+    return StepTable(asked.select(ARROW_ASKED.names).groupBy("kind", "part").applyInArrow(totals, ASKED), "suffix_tree")
 
 
-def answers(rows: pa.Table, kind: int, hashes: np.ndarray, bits: int) -> Iterator[np.ndarray]:
+def answers(rows: pa.Table, kind: int, hashes: np.ndarray, bits: int) -> np.ndarray:
     """The sums that a block's requests of one kind brought, for each of the hashes asked for."""
     mine = sorted((r for r in rows.to_pylist() if r["kind"] == kind), key=lambda r: r["part"])
-    which = distinct(hashes >> np.uint64(64 - bits))[1]
-    for k in range(len(mine[0]["sums"]) if mine else 0):
-        yield np.concatenate([unpacked(r["sums"][k], r["n"], WIDTH[kind]) for r in mine])[which]
+    which = distinct(hashes, bits)[1]
+    return np.concatenate([unpacked(r["sums"][0], r["n"], WIDTH[kind]) for r in mine])[which] if mine else np.zeros(0)
 
 
 def counted(b: Block, rows: pa.Table, length: int, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """How often each open token stands after its context in the texts to learn from, how often the context does, and whether it could be retained."""
-    found = next(answers(rows, COUNTS, b.keys(length), bits), np.zeros(0))
+    """How often each open token stands after its context in the texts to learn from, how often the context does, and whether it could be retained.
+
+    A context seen twice with different words foretells neither of them.
+    """
+    found = answers(rows, COUNTS, b.keys(length), bits)
     context = b.seen.astype(np.float64)
     context[b.seen <= 0] = found[len(b.open):]
-    return found[:len(b.open)], context, (context >= 2) & (context != -b.seen)
+    together = found[:len(b.open)]
+    return together, context, (context >= 2) & (context != -b.seen) & ((context > 2) | (together != 1))
 
 
 def suffix_scores(df: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -180,22 +197,24 @@ def suffix_scores(df: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, seen = TaskContext.get().partitionId(), 0
 
-        def block(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-            table = pa.Table.from_batches(held).combine_chunks()
-            running, starts, ends, offsets = words(table["text"].combine_chunks())
-            distinct, which, counts = np.unique(span_hash(running, starts, ends), return_inverse=True, return_counts=True)
-            rank = np.empty(len(distinct), np.uint32)
-            rank[np.argsort(-counts, kind="stable")] = np.arange(len(distinct))
-            by_rank = np.empty_like(distinct)
-            by_rank[rank] = distinct
+        def block(held: list[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+            batches, hashes, lengths = zip(*held)
+            table = pa.Table.from_batches(batches).combine_chunks()
+            found, which = distinct(np.concatenate(hashes), 64)
+            counts = np.bincount(which, minlength=len(found))
+            rank = np.empty(len(found), np.uint32)
+            rank[np.argsort(-counts, kind="stable")] = np.arange(len(found))
+            by_rank = np.empty_like(found)
+            by_rank[rank] = found
             ids = pa.ListArray.from_arrays(pa.array([0, table.num_rows], pa.int32()), table["id"].combine_chunks())
-            return pa.record_batch([pa.array([task << 32 | seen]), ids, pa.array([np.diff(offsets).tolist()], pa.list_(pa.int64())), pa.array([table["held_out"].to_pylist()], pa.list_(pa.bool_())),
-                                    pa.array([packed(by_rank)], pa.binary()), pa.array([len(distinct)]), pa.array([packed(rank[which])], pa.binary()), pa.array([len(which)])],
+            return pa.record_batch([pa.array([task << 32 | seen]), ids, pa.array([np.concatenate(lengths).tolist()], pa.list_(pa.int64())), pa.array([table["held_out"].to_pylist()], pa.list_(pa.bool_())),
+                                    pa.array([packed(by_rank)], pa.binary()), pa.array([len(found)]), pa.array([packed(rank[which])], pa.binary()), pa.array([len(which)])],
                                    ["block", "ids", "lengths", "held_out", "words", "n_words", "tokens", "n_tokens"])
 
         held, size = [], 0
-        for batch in slices(batches):
-            held.append(batch)
+        for batch in slices(batches, limit=SLICE):
+            running, starts, ends, offsets = words(batch.column("text"))
+            held.append((batch.select(["id", "held_out"]), span_hash(running, starts, ends), np.diff(offsets)))
             size += batch.nbytes
             if size >= BLOCK_BYTES:
                 yield block(held)
@@ -204,64 +223,75 @@ def suffix_scores(df: DataFrame, held_out: Column, id_col: str = "doc_id", text_
             yield block(held)
 
     held = f"block long, ids array<{kind}>, lengths array<long>, held_out array<boolean>, words binary, n_words long, tokens binary, n_tokens long"
-    scored = held + ", n_known array<long>, base_score array<double>, score array<double>, open binary, n_open long, chance binary, seen binary"
     blocks = stored(docs.mapInArrow(tokenise, held), job)
     n = blocks.agg(F.sum("n_tokens")).first()[0] or 0
     bits = min(WORD_BITS, n.bit_length() + 16)
     parts = max(1, n // SUMMED)
 
-    def count(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in range(batch.num_rows):
-                    r = batch.slice(row, 1).to_pylist()[0]
-                    b = Block(r)
-                    keys = b.keys(length)
-                    weights = np.append(b.learnt, b.learnt[b.seen <= 0])[:len(keys)]
-                    yield pa.RecordBatch.from_pylist(requests(r["block"], COUNTS, keys, [weights], bits if length else WORD_BITS, parts), ARROW_ASKED)
+    def by_word(r: dict) -> np.ndarray:
+        return np.append(unpacked(r["words"], r["n_words"], "u8"), END)
 
-        return each
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                r = batch.slice(row, 1).to_pylist()[0]
+                learnt = np.repeat(~np.array(r["held_out"], bool), r["lengths"])
+                counts = np.bincount(unpacked(r["tokens"], r["n_tokens"], "u4")[learnt], minlength=r["n_words"] + 1)
+                counts[-1] = len(r["held_out"]) - sum(r["held_out"])
+                yield pa.RecordBatch.from_pylist(requests(r["block"], COUNTS, by_word(r), [counts], WORD_BITS, parts), ARROW_ASKED)
+
+    def count(b: Block, block: int, length: int) -> list[dict]:
+        """Ask for what the next length needs."""
+        return requests(block, COUNTS, b.keys(length), [np.append(b.learnt, b.learnt[b.seen <= 0])], bits, parts) if len(b.open) else []
 
-    def with_answers(state: DataFrame, rows: DataFrame, each: Callable[[dict, pa.Table], list[dict]], schema: str) -> DataFrame:
-        """Apply a function to each block and the answers to its requests."""
+    def with_answers(known: DataFrame | None, rows: DataFrame, each: Callable[[dict, pa.Table], list[dict]], schema: str) -> StepTable:
+        """Apply a function to each block, with what is known of it, and the answers to its requests. Half of the blocks are moved at a time."""
         def run(left: pa.Table, right: pa.Table) -> pa.Table:
-            arrow = ARROW_ASKED if schema == ASKED else pa.schema([*(f for f in left.schema if f.name not in SCORED.names), *SCORED])
-            return pa.Table.from_pylist([x for r in left.to_pylist() for x in each(r, right)], arrow)
+            r = {k: v for part in left.to_pylist() for k, v in part.items() if v is not None}
+            return pa.Table.from_pylist(each(r, right), ARROW_ASKED if schema == ASKED else ARROW_SCORED)
 
-        return state.groupBy("block").cogroup(rows.where("block >= 0").groupBy("block")).applyInArrow(run, schema)
+        state = blocks if known is None else blocks.unionByName(known.where("kind is null").drop(*ARROW_ASKED.names[1:]), allowMissingColumns=True)
+        halves = [F.pmod(F.xxhash64("block"), F.lit(2)) == k for k in range(2)]
+        first, second = (state.where(half).groupBy("block").cogroup(rows.where(half & (F.col("block") >= 0)).groupBy("block")).applyInArrow(run, schema) for half in halves)
+        return StepTable(first, job, second, by="kind")
 
-    counts = answered(blocks.mapInArrow(count(0), ASKED))
-    summary = [unpacked(r["sums"][0], 2, "f8") for r in counts.where("block = -1").select("sums").collect()]  # one row for each range
+    counts = answered(blocks.mapInArrow(count_words, ASKED))
+    summary = [unpacked(r["sums"][0], 2, "f8") for r in counts.rows.where("block = -1").select("sums").collect()]  # one row for each range
     total, vocabulary = np.sum(summary, axis=0) if summary else (0.0, 0.0)
 
     def begin(r: dict, rows: pa.Table) -> list[dict]:
-        b = Block(r)
-        found = next(answers(rows, COUNTS, b.keys(0), WORD_BITS))
+        found = answers(rows, COUNTS, by_word(r), WORD_BITS)
         chance = (found + 0.5) / (total + 0.5 * (vocabulary + 1))
-        by_word, every = np.ones(r["n_words"] + 1, np.float32), np.ones(len(b.open), bool)
-        by_word[b.word] = chance
-        return [{**r, "n_known": b.by_text(found > 0, every).astype(np.int64), "base_score": b.by_text(np.log10(chance), every), "score": np.zeros(b.texts),
-                 "open": None, "n_open": len(b.open), "chance": packed(by_word)}]
+        b = Block({**r, "chance": packed(chance.astype(np.float32)), "seen": packed(found.astype(np.int64))})
+        word, every = b.word[b.open], np.ones(len(b.open), bool)
+        return [{"block": r["block"], "n_known": b.by_text((found > 0)[word], every).astype(np.int64), "base_score": b.by_text(np.log10(chance)[word], every),
+                 "score": np.zeros(b.texts), "n_open": len(b.open), "chance": packed(chance.astype(np.float32)), "seen": packed(found.astype(np.int64))},
+                *count(b, r["block"], 1)]
 
     def test(length: int) -> Callable[[dict, pa.Table], list[dict]]:
         def each(r: dict, rows: pa.Table) -> list[dict]:
+            if not r["n_open"]:
+                return []
             b = Block(r)
             together, context, tested = counted(b, rows, length, bits)
             others = np.maximum(together - 1, 0) / np.maximum(context - 1, 1)
             gains = [np.where(b.learnt, np.log((1 - s) * others / b.chance + s), 0)[tested] for s in SHARES]
-            return requests(r["block"], GAINS, b.contexts(length)[tested], gains, bits, parts)
+            return requests(r["block"], GAINS, b.contexts(length, tested), gains, bits, parts)
 
         return each
 
     def extend(length: int) -> Callable[[dict, pa.Table], list[dict]]:
         def each(r: dict, rows: pa.Table) -> list[dict]:
+            scored = {k: r[k] for k in ("block", "n_known", "base_score", "score", "n_open")}
+            if not r["n_open"]:
+                return [scored]
             b = Block(r)
             together, context, tested = counted(b, rows, length, bits)
-            gain = np.zeros((len(SHARES), len(b.open)))
-            for k, found in enumerate(answers(rows, GAINS, b.contexts(length)[tested], bits)):
-                gain[k, tested] = found
-            retained = gain.max(axis=0) >= np.maximum(LEAST_GAIN, LEAST_EACH * context)
-            share = np.where(retained, np.array(SHARES)[gain.argmax(axis=0)], 1.0)
+            gain = np.zeros(len(b.open))
+            if tested.any():
+                gain[tested] = answers(rows, GAINS, b.contexts(length, tested), bits)
+            retained = np.abs(gain) >= np.maximum(LEAST_GAIN, LEAST_EACH * context)
+            share = np.where(retained, np.array(SHARES)[(gain < 0).astype(int)], 1.0)
             chance = (1 - share) * together / np.maximum(context, 1) + share * b.chance
             # the next longer context ends with the token before, which was counted after its own context if it was open;
             # if it occurs as often as this one, the same words follow both
@@ -269,15 +299,24 @@ def suffix_scores(df: DataFrame, held_out: Column, id_col: str = "doc_id", text_
             counts[b.open] = together
             longer = counts[b.open - 1]
             going = retained & (b.at[b.open] > length) & ((longer < 0) | (longer >= 2) & (longer < context))
-            return [{**r, "score": np.array(r["score"]) + b.by_text(np.log10(chance), ~going), **b.left(going, chance, np.where(longer < 0, -context, longer))}]
+            score = np.array(r["score"]) + b.by_text(np.log10(chance), ~going)
+            return [{**scored, "score": score, **b.keep(going, chance, np.where(longer < 0, -context, longer))}, *count(b, r["block"], length + 1)]
 
         return each
 
-    state, length = stored(with_answers(blocks, counts, begin, scored), job), 0
-    while not state.where("n_open > 0").isEmpty():
+    state, length = with_answers(None, counts.rows, begin, SCORED), 0
+    counts.remove()
+    while not state.rows.where("n_open > 0").isEmpty():
         length += 1
-        counts = answered(state.mapInArrow(count(length), ASKED))
-        gains = answered(with_answers(state, counts, test(length), ASKED))
-        state = stored(with_answers(state, counts.unionByName(gains), extend(length), scored), job)
-    each = state.select(F.inline(F.arrays_zip("ids", "held_out", "lengths", "n_known", "base_score", "score")))
+        counts = answered(state.rows.where("kind is not null"))
+        state.remove(COUNTS)
+        tests = with_answers(state.rows, counts.rows, test(length), ASKED)
+        gains = answered(tests.rows)
+        tests.remove()
+        longer = with_answers(state.rows, counts.rows.unionByName(gains.rows), extend(length), SCORED)
+        for replaced in (state, counts, gains):
+            replaced.remove()
+        state = longer
+    known = state.rows.where("kind is null").select("block", "n_known", "base_score", "score")
+    each = blocks.select("block", "ids", "held_out", "lengths").join(known, "block").select(F.inline(F.arrays_zip("ids", "held_out", "lengths", "n_known", "base_score", "score")))
     return each.select(F.col("ids").alias(id_col), "held_out", (F.col("lengths") + 1).alias("n_tokens"), "n_known", F.lit(int(total)).cast("long").alias("train_tokens"), "base_score", "score")

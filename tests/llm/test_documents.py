@@ -218,6 +218,17 @@ def test_suffix_scores(copies):
     assert sum(r.score for r in got.values() if r.held_out) > sum(r.base_score for r in got.values() if r.held_out)
 
 
+def test_suffix_scores_keep_only_the_last_tables(spark, tmp_path):
+    before = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    try:
+        docs = spark.createDataFrame([(k, "made up for the test: one two three four five six " * 5) for k in range(20)], "doc_id long, text string")
+        assert suffix_scores(docs, F.lit(False)).count() == 20
+    finally:
+        spark.sparkContext.setCheckpointDir(before.rsplit("/", 1)[0])
+    assert len(list(tmp_path.glob("*/cohortwise/suffix_tree/*"))) == 2  # the texts and their scores, whatever the number of steps
+
+
 def test_toxicity_on_held_out_texts(spark, odd_documents):
     """The insults are made up."""
     rng = random.Random(2)
