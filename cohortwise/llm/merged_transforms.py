@@ -15,13 +15,13 @@ from cohortwise.llm.stored import possibly_in, stored
 
 #: A window's anchor is its smallest hashed string of GRAM bytes.
 GRAM = 20
-#: Bytes that a pass of the refinement looks at; it divides the windows' length.
-STEP = 4
+#: Bytes that are coded at once; it divides the windows' length. A pass of the refinement looks at up to so many codes.
+STEP, CODES = 4, 5
 #: Segments in one merge, on average, and in one shard of it.
-MERGE, SHARD = 6_000, 2_000
+MERGE, SHARD = 1_500, 500
 #: An anchor in more distinct surroundings than this has its windows compared one by one, as a merge holds all of an anchor's segments.
 MOST = 6_000
-SLICE = 1 << 20
+SLICE = 1 << 18
 #: A segment's place is its start within the text below this bit, and above it a few bits of the text's hash.
 PLACE = 40
 
@@ -54,13 +54,21 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     return text[starts], starts - offsets[text[starts]], counts, grams[anchor[starts]], span_hash(running, starts, starts + counts + length - 1)
 
 
+def stable_order(codes: np.ndarray) -> np.ndarray:
+    """The order that sorts codes and leaves equal ones as they are. numpy counts values of 16 bits instead of comparing them, so larger codes are sorted by halves."""
+    if codes.dtype == np.uint16:
+        return np.argsort(codes, kind="stable")
+    order = np.argsort(codes.astype(np.uint16), kind="stable")
+    return order[np.argsort((codes >> np.uint32(16)).astype(np.uint16)[order], kind="stable")]
+
+
 class Transform:
     """The rotations of some segments in sorted order, by their first bytes: where each begins, and the bytes before it."""
 
     def __init__(self, codes: np.ndarray, before: np.ndarray, rotations: np.ndarray, passes: int):
         for _ in range(passes):
             rotations = before[rotations]
-            rotations = rotations[np.argsort(codes[rotations], kind="stable")]
+            rotations = rotations[stable_order(codes[rotations])]
         self.rotations, self.preceding = rotations, codes[before[rotations]]
 
 
@@ -68,7 +76,7 @@ def merge(shards: list[Transform], passes: int) -> tuple[np.ndarray, np.ndarray]
     """Interleave sorted shards without comparing their rotations: all rotations in order, and the interval of each.
 
     The interleaving says which shard the next rotation comes from. Each pass puts
-    it in order of the preceding bytes, which makes it right for STEP bytes
+    it in order of the preceding bytes, which makes it right for as many bytes
     more. Neighbours that no pass has told apart have a common prefix of all
     the bytes looked at, and are in the same interval.
     """
@@ -78,7 +86,7 @@ def merge(shards: list[Transform], passes: int) -> tuple[np.ndarray, np.ndarray]
     for _ in range(passes):
         held = np.empty_like(preceding)
         held[np.argsort(source, kind="stable")] = preceding
-        order = np.argsort(held, kind="stable")
+        order = stable_order(held)
         held, interval, source = held[order], interval[order], source[order]
         interval = np.append(0, np.cumsum((held[1:] != held[:-1]) | (interval[1:] != interval[:-1]), dtype=np.int32))
     rotations = np.empty(len(source), np.int64)
@@ -94,13 +102,17 @@ def repeated_windows(data: np.ndarray, lengths: np.ndarray, length: int) -> tupl
     starts = np.cumsum(lengths) - lengths
     of = np.repeat(np.arange(len(lengths)), lengths)
     at = np.arange(len(data)) - starts[of]
-    before = starts[of] + (at - STEP) % lengths[of]
+    passes = length // STEP
+    together = max(k for k in range(1, CODES + 1) if passes % k == 0)
+    before = starts[of] + (at - together * STEP) % lengths[of]
     values = np.zeros(len(data), np.uint32)
     for k in range(STEP):
         values = values << np.uint32(8) | data[starts[of] + (at + k) % lengths[of]]
-    codes = np.unique(values, return_inverse=True)[1]
+    codes = single = np.unique(values, return_inverse=True)[1]
+    for k in range(1, together):
+        codes = np.unique(codes << 32 | single[starts[of] + (at + k * STEP) % lengths[of]], return_inverse=True)[1]
     codes = codes.astype(np.uint16 if codes.max() < 1 << 16 else np.uint32)
-    passes = length // STEP
+    passes //= together
     cuts = np.append(starts[::SHARD], len(data))
     shards = [Transform(codes, before, np.arange(a, b), passes) for a, b in zip(cuts, cuts[1:])]
     rotations, interval = merge(shards, passes)

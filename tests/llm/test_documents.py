@@ -6,12 +6,13 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cohortwise.llm import merged_transforms
 from cohortwise.llm.bottom_k_groups import near_duplicates
-from cohortwise.llm.merged_transforms import drop_repeated_bytes
+from cohortwise.llm.merged_transforms import drop_repeated_bytes, repeated_windows
 from cohortwise.llm.multiset_fingerprints import edited_neighbours, fingerprints, with_paragraphs, without_paragraphs
 from cohortwise.llm.patience_lines import drop_repeated_lines, longest_common_order
 from cohortwise.llm.positive_unlabelled import learn, score
@@ -229,6 +230,17 @@ def test_suffix_scores_keep_only_the_last_tables(spark, tmp_path):
     assert len(list(tmp_path.glob("*/cohortwise/suffix_tree/*"))) == 2  # the texts and their scores, whatever the number of steps
 
 
+def test_repeated_windows_of_many_and_few_passes():
+    """Made-up segments with more than 65,536 different codes."""
+    rng = np.random.default_rng(3)
+    data = rng.integers(0, 256, 90_000).astype(np.uint8)
+    data[60_000:60_300] = data[:300]
+    for length in (20, 28, 100):
+        positions, interval = repeated_windows(data, np.full(300, 300), length)
+        same = positions[np.flatnonzero(np.bincount(interval)[interval] > 1)]
+        assert sorted(same) == [*range(301 - length), *range(60_000, 60_301 - length)]
+
+
 def test_toxicity_on_held_out_texts(spark, odd_documents):
     """The insults are made up."""
     rng = random.Random(2)
