@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +27,8 @@ from cohortwise.session import new_work_dir
 STEPS = 128
 #: New words that the library gets at a time; it takes longer for each word of long texts.
 WORDS_AT_ONCE = 200
+#: UTF-8 words of visible ASCII and U+00C0 to U+00FF, which all libraries classify and lower-case alike; special tokens have a "<".
+COMMON = re.compile(rb"(?:[!-;=-~]|\xC3[\x80-\xBF])+").fullmatch
 #: Pieces below a sixteenth of the width are bundled up to an eighth of it, and a bundle is planned as one piece.
 SHORT, BUNDLE = 16, 8
 #: The size of pieces that fill a sequence, apart from rests that nearly do.
@@ -34,16 +40,34 @@ class WordTokens:
 
     It holds for tokenizers that drop white space, so that no id depends on the
     next word. New words go to the library many at a time, between special tokens.
+    If the tokenizer lower-cases texts, cuts them by one pattern and marks the ends
+    of what it has cut, words of common letters are cut here, and each distinct
+    part goes to the library once, however many words have it.
     """
 
     def __init__(self, tokenizer: str, divider: str):
         self.library = Tokenizer.from_str(tokenizer)
         self.divider, self.divider_id = divider, self.library.token_to_id(divider)
         self.cache = WordCache(800_000)
+        self.cutter = None
+        match json.loads(tokenizer):
+            case {"normalizer": {"normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}}, {"type": "Lowercase"}]},
+                  "pre_tokenizer": {"pretokenizers": [{"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                                                      {"type": "ByteLevel", "use_regex": False, "add_prefix_space": False} as letters]},
+                  "model": {"type": "BPE", "end_of_word_suffix": str(suffix), "vocab": vocabulary}} as said if suffix:
+                self.cutter = regex.compile(f"{pattern}|\n")
+                steps = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, letters]}
+                self.merges = Tokenizer.from_str(json.dumps({**said, "normalizer": None, "pre_tokenizer": steps}))
+                self.is_last = np.zeros(max(vocabulary.values()) + 1, bool)
+                self.is_last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def learn(self, texts: list[list[bytes]]) -> None:
         self.cache.make_room()
-        new = list({w for words in texts for w in words if w not in self.cache})
+        new = list(filterfalse(self.cache.__contains__, set().union(*texts)))
+        if self.cutter:
+            common = list(filter(COMMON, new))
+            self._learn_by_parts(common)
+            new = list(set(new).difference(common)) if len(common) < len(new) else []
         special = [w for w in new if b"<|" in w]
         plain = [w for w in new if b"<|" not in w]
         self.cache.add(special, (np.array(self._ids(w.decode()), "<u4").tobytes() for w in special))
@@ -54,6 +78,22 @@ class WordTokens:
             held = ids.tobytes()
             self.cache.add(part, (held[4 * a: 4 * (b - 1)] for a, b in zip(cuts, cuts[1:])))
 
+    def _learn_by_parts(self, words: list[bytes]) -> None:
+        """Learn words from their parts, which are words too: alone they have the same ids."""
+        parts = self.cutter.findall(b"\n".join([*words, b""]).decode().lower())
+        known = {p: self.cache.get(p.encode()) for p in set(parts)}
+        new = [p for p, ids in known.items() if ids is None and p != "\n"]
+        for k in range(0, len(new), WORDS_AT_ONCE):
+            some = new[k: k + WORDS_AT_ONCE]
+            ids = np.array(self.merges.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            cuts = [0, *(4 * np.flatnonzero(self.is_last[ids]) + 4).tolist()]
+            held = ids.tobytes()
+            known.update(zip(some, (held[a:b] for a, b in zip(cuts, cuts[1:])), strict=True))
+        self.cache.add([p.encode() for p in new], map(known.__getitem__, new))
+        ids = list(map(known.__getitem__, parts))
+        ends = [k for k, p in enumerate(parts) if p == "\n"]
+        self.cache.add(words, (ids[a] if b == a + 1 else b"".join(ids[a:b]) for a, b in zip([0, *(k + 1 for k in ends)], ends)))
+
     def _ids(self, text: str) -> list[int]:
         return self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids
 

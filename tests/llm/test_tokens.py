@@ -10,7 +10,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cohortwise.llm.cutting_stock import cutting_plan, pack
+from cohortwise.llm.cutting_stock import WordTokens, cutting_plan, pack
 from cohortwise.llm.piece_agenda import encode_and_decode
 from cohortwise.llm.ranked_merges import token_counts
 
@@ -67,6 +67,15 @@ def test_packed_pieces_hold_every_id_once(odd_documents, tokenizers_dir):
         assert end <= 64
 
 
+def test_words_share_what_is_known_of_their_parts(tokenizers_dir):
+    """Words made up for the test, some of letters that libraries may classify or lower-case in their own ways."""
+    content = (tokenizers_dir / "word_bpe_49k.json").read_text()
+    tokens, library = WordTokens(content, "<|startoftext|>"), Tokenizer.from_str(content)
+    texts = ["Zorkelbran, (ZORKELBRAN)! zorkelbran's", "don't 'tis ''s x'll42nd a<b <|endoftext|>a ÀÉ×ß÷ÿ", "İΣΑΣ été a b a\x1cb 1½² ªº ~!@#$", "", " \n\t"]
+    assert tokens.encode(texts) == [np.array(library.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert b"zorkelbran" in tokens.cache  # which stands in the texts only with signs around it
+
+
 @pytest.mark.parametrize("text, tokens", [("", 1), ("the cat sat on the mat", 7)])
 def test_short_texts_need_few_sequences(spark, tokenizers_dir, text, tokens):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit(text).alias("text")).coalesce(2)
