@@ -12,6 +12,10 @@ from pyspark.sql.types import StructType
 #: Text handled at once by a task; one longer text is still handled whole.
 SLICE_BYTES = 1 << 20
 
+#: Powers of each base that a process keeps, 16 MB.
+KEPT_POWERS = 1 << 21
+_kept_powers: dict[int, np.ndarray] = {}
+
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -37,10 +41,15 @@ BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """base ** 0 .. base ** (n - 1), modulo 2 ** 64."""
+    """base ** 0 .. base ** (n - 1), modulo 2 ** 64. Don't change the array: up to KEPT_POWERS are kept for the next call."""
+    if n <= len(held := _kept_powers.get(base, ())):
+        return held[:n]
     out = np.full(n, base & _MASK, np.uint64)
     out[:1] = 1
-    return np.multiply.accumulate(out)
+    out = np.multiply.accumulate(out)
+    if n <= KEPT_POWERS:
+        _kept_powers[base] = out
+    return out
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

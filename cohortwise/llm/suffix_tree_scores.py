@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.llm.arrow_text import mix, running_sums, slices, span_hash, words
-from cohortwise.llm.stored import StepTable, stored
+from cohortwise.llm.stored import StepTable
 
 #: How much weight the shorter context keeps; each context takes what serves it best.
 SHARES = (0.3, 0.8)
@@ -28,14 +27,19 @@ COUNTS, GAINS = 0, 1
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Numbers by significance of their bytes, compressed."""
-    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes(), codec="zstd", asbytes=True)
+    """Numbers by significance of their bytes, compressed. Whole numbers take as many bytes as the largest needs."""
+    if values.dtype.kind in "iu" and len(values):
+        values = values.astype(np.result_type(np.min_scalar_type(values.min()), np.min_scalar_type(values.max())))
+    plain = np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T)
+    return values.dtype.str[1:].encode() + pa.compress(plain.tobytes(), codec="zstd", asbytes=True)
 
 
 def unpacked(held: bytes, n: int, kind: str) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    plain = pa.decompress(held, n * size, codec="zstd", asbytes=True) if n else b""
-    return np.ascontiguousarray(np.frombuffer(plain, np.uint8).reshape(size, n).T).reshape(-1).view(kind)
+    if not n:
+        return np.zeros(0, kind)
+    of = np.dtype(held[:2].decode())
+    plain = pa.decompress(held[2:], n * of.itemsize, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(plain, np.uint8).reshape(of.itemsize, n).T).reshape(-1).view(of).astype(kind, copy=False)
 
 
 def distinct(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,37 +60,40 @@ def distinct(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
 class Block:
     """Some texts' words, each text between a start and an end, and the tokens whose context may still grow.
 
-    of and at: each token's text and its place there, 0 for the start. open: the
-    positions of the tokens that aren't settled; chance: the probability of each
-    under its longest retained context so far; seen: how often the next longer
-    context occurs in the texts to learn from or, if that isn't known yet, how often
-    the present one does, as a negative number. At first every token is open, and
-    chance and the words' counts are kept for each distinct word, the end being the last.
+    Words are numbered by frequency, then come the end and the start.
+
+    open: the positions of the tokens that aren't settled; of and at: their text and
+    their place there, 0 being the start. chance: the probability of each under its
+    longest retained context so far; seen: how often the next longer context occurs
+    in the texts to learn from or, if that isn't known yet, how often the present one
+    does, as a negative number. At first chance and the words' counts are kept for each
+    distinct word, the end being the last, and the tokens are open whose previous word
+    was seen twice.
     """
 
     def __init__(self, r: dict):
         lengths = np.array(r["lengths"], np.int64) + 2
         ends = np.cumsum(lengths)
-        inside = np.ones(lengths.sum(), bool)
-        inside[ends - 1] = inside[ends - lengths] = False
-        self.word = np.full(len(inside), r["n_words"], np.int64)  # a text has one start and one end, so both occur equally often
-        self.word[inside] = unpacked(r["tokens"], r["n_tokens"], "u4")
-        tokens = mix(np.append(unpacked(r["words"], r["n_words"], "u8"), END))[self.word]
-        tokens[ends - lengths] = mix(np.array([START]))[0]
+        self.starts = starts = ends - lengths
+        self.word = unpacked(r["tokens"], ends[-1], "i8")
+        tokens = mix(np.append(unpacked(r["words"], r["n_words"], "u8"), [END, START]))[self.word]
         self.texts, self.running = len(lengths), running_sums(tokens)
-        self.of = np.repeat(np.arange(len(lengths)), lengths)
-        self.at = np.arange(len(tokens)) - np.repeat(ends - lengths, lengths)
-        self.held_out = np.array(r["held_out"], bool)
         if r.get("open") is None:
-            self.open = np.flatnonzero(self.at > 0)
-            if r.get("chance") is not None:
-                self.chance = unpacked(r["chance"], r["n_words"] + 1, "f4").astype(np.float64)[self.word[self.open]]
-                self.seen = unpacked(r["seen"], r["n_words"] + 1, "i8")[self.word[self.open - 1]]
+            counts = unpacked(r["seen"], r["n_words"] + 1, "i8")
+            counts = np.append(counts, counts[-1])  # a text has one start and one end, so both occur equally often
+            follows = np.append(False, (counts >= 2)[self.word[:-1]])
+            follows[starts] = False
+            self.open = np.flatnonzero(follows)
+            self.seen = counts[self.word[self.open - 1]]
+            self.chance = unpacked(r["chance"], r["n_words"] + 1, "f4").astype(np.float64)[self.word[self.open]]
         else:
             self.open = np.cumsum(unpacked(r["open"], r["n_open"], "u4"), dtype=np.int64)
             self.chance = unpacked(r["chance"], r["n_open"], "f4").astype(np.float64)
             self.seen = unpacked(r["seen"], r["n_open"], "i8")
-        self.learnt = ~self.held_out[self.of[self.open]]
+        by_text = np.diff(np.searchsorted(self.open, np.append(starts, ends[-1])))
+        self.of = np.repeat(np.arange(self.texts), by_text)
+        self.at = self.open - np.repeat(starts, by_text)
+        self.learnt = np.repeat(~np.array(r["held_out"], bool), by_text)
 
     def contexts(self, length: int, which: np.ndarray) -> np.ndarray:
         """Hashes of the words before the chosen open tokens."""
@@ -97,15 +104,10 @@ class Block:
         """What a context length needs counted: each open token with its context, then the contexts not counted yet."""
         return np.append(span_hash(self.running, self.open - length, self.open + 1), self.contexts(length, self.seen <= 0))
 
-    def by_text(self, values: np.ndarray, which: np.ndarray) -> np.ndarray:
-        """Add up values of the chosen open tokens by text."""
-        return np.bincount(self.of[self.open[which]], values[which], minlength=self.texts)
-
     def keep(self, which: np.ndarray, chance: np.ndarray, seen: np.ndarray) -> dict:
         """Go on with the chosen open tokens. Returns the columns that hold them for the next length."""
-        self.open, self.learnt, self.chance, self.seen = self.open[which], self.learnt[which], chance[which], seen[which].astype(np.int64)
-        return {"open": packed(np.diff(self.open, prepend=0).astype(np.uint32)), "n_open": len(self.open),
-                "chance": packed(self.chance.astype(np.float32)), "seen": packed(self.seen)}
+        self.open, self.learnt, self.chance, self.seen = self.open[which], self.learnt[which], chance[which], seen[which]
+        return {"open": packed(np.diff(self.open, prepend=0)), "n_open": len(self.open), "chance": packed(self.chance.astype(np.float32)), "seen": packed(self.seen)}
 
 
 ASKED = "block long, kind int, part int, n long, keys binary, sums array<binary>"
@@ -114,7 +116,7 @@ ARROW_ASKED = pa.schema([("block", pa.int64()), ("kind", pa.int32()), ("part", p
 SCORED = ASKED + ", n_known array<long>, base_score array<double>, score array<double>, open binary, n_open long, chance binary, seen binary"
 ARROW_SCORED = pa.schema([*ARROW_ASKED, ("n_known", pa.list_(pa.int64())), ("base_score", pa.list_(pa.float64())), ("score", pa.list_(pa.float64())),
                           ("open", pa.binary()), ("n_open", pa.int64()), ("chance", pa.binary()), ("seen", pa.binary())])
-WIDTH = {COUNTS: "f8", GAINS: "f4"}
+WIDTH = {COUNTS: "i8", GAINS: "f4"}
 
 
 def requests(block: int, kind: int, hashes: np.ndarray, weights: list[np.ndarray], bits: int, parts: int) -> list[dict]:
@@ -134,7 +136,9 @@ def totals(rows: pa.Table) -> pa.Table:
     asked = rows.to_pylist()
     kind = WIDTH[asked[0]["kind"]]
     keys = np.concatenate([np.cumsum(unpacked(r["keys"], r["n"], "u8"), dtype=np.uint64) for r in asked])
-    which = pd.factorize(keys)[0]
+    keys -= keys.min()
+    bits = max(int(keys.max()).bit_length(), 1)
+    which = distinct(keys << np.uint64(64 - bits), bits)[1]
     ends = np.cumsum([0, *(r["n"] for r in asked)])
     answer, *second = (np.bincount(which, np.concatenate([unpacked(r["sums"][k], r["n"], kind) for r in asked])).astype(kind) for k in range(len(asked[0]["sums"])))
     for other in second:
@@ -147,23 +151,23 @@ def totals(rows: pa.Table) -> pa.Table:
 
 
 def answered(asked: DataFrame) -> StepTable:
-    return StepTable(asked.select(ARROW_ASKED.names).groupBy("kind", "part").applyInArrow(totals, ASKED), "suffix_tree")
+    return StepTable(asked.select(ARROW_ASKED.names).groupBy("kind", "part").applyInArrow(totals, ASKED), "suffix_tree", compact=False)
 
 
-def answers(rows: pa.Table, kind: int, hashes: np.ndarray, bits: int) -> np.ndarray:
+def answers(rows: list[dict], kind: int, hashes: np.ndarray, bits: int) -> np.ndarray:
     """The sums that a block's requests of one kind brought, for each of the hashes asked for."""
-    mine = sorted((r for r in rows.to_pylist() if r["kind"] == kind), key=lambda r: r["part"])
+    mine = sorted((r for r in rows if r["kind"] == kind), key=lambda r: r["part"])
     which = distinct(hashes, bits)[1]
     return np.concatenate([unpacked(r["sums"][0], r["n"], WIDTH[kind]) for r in mine])[which] if mine else np.zeros(0)
 
 
-def counted(b: Block, rows: pa.Table, length: int, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def counted(b: Block, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """How often each open token stands after its context in the texts to learn from, how often the context does, and whether it could be retained.
 
+    found: the counts of the block's keys.
     A context seen twice with different words foretells neither of them.
     """
-    found = answers(rows, COUNTS, b.keys(length), bits)
-    context = b.seen.astype(np.float64)
+    context = b.seen.copy()
     context[b.seen <= 0] = found[len(b.open):]
     together = found[:len(b.open)]
     return together, context, (context >= 2) & (context != -b.seen) & ((context > 2) | (together != 1))
@@ -206,9 +210,14 @@ def suffix_scores(df: DataFrame, held_out: Column, id_col: str = "doc_id", text_
             rank[np.argsort(-counts, kind="stable")] = np.arange(len(found))
             by_rank = np.empty_like(found)
             by_rank[rank] = found
+            lengths = np.concatenate(lengths)
+            ends = np.cumsum(lengths + 2) - 1
+            tokens = np.full(ends[-1] + 1, len(found), np.uint32)
+            tokens[ends - lengths - 1] = len(found) + 1
+            tokens[np.arange(len(which)) + np.repeat(2 * np.arange(len(lengths)) + 1, lengths)] = rank[which]
             ids = pa.ListArray.from_arrays(pa.array([0, table.num_rows], pa.int32()), table["id"].combine_chunks())
-            return pa.record_batch([pa.array([task << 32 | seen]), ids, pa.array([np.concatenate(lengths).tolist()], pa.list_(pa.int64())), pa.array([table["held_out"].to_pylist()], pa.list_(pa.bool_())),
-                                    pa.array([packed(by_rank)], pa.binary()), pa.array([len(found)]), pa.array([packed(rank[which])], pa.binary()), pa.array([len(which)])],
+            return pa.record_batch([pa.array([task << 32 | seen]), ids, pa.array([lengths.tolist()], pa.list_(pa.int64())), pa.array([table["held_out"].to_pylist()], pa.list_(pa.bool_())),
+                                    pa.array([packed(by_rank)], pa.binary()), pa.array([len(found)]), pa.array([packed(tokens)], pa.binary()), pa.array([len(which)])],
                                    ["block", "ids", "lengths", "held_out", "words", "n_words", "tokens", "n_tokens"])
 
         held, size = [], 0
@@ -223,7 +232,7 @@ def suffix_scores(df: DataFrame, held_out: Column, id_col: str = "doc_id", text_
             yield block(held)
 
     held = f"block long, ids array<{kind}>, lengths array<long>, held_out array<boolean>, words binary, n_words long, tokens binary, n_tokens long"
-    blocks = stored(docs.mapInArrow(tokenise, held), job)
+    blocks = StepTable(docs.mapInArrow(tokenise, held), job, compact=False).rows
     n = blocks.agg(F.sum("n_tokens")).first()[0] or 0
     bits = min(WORD_BITS, n.bit_length() + 16)
     parts = max(1, n // SUMMED)
@@ -235,71 +244,74 @@ def suffix_scores(df: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         for batch in batches:
             for row in range(batch.num_rows):
                 r = batch.slice(row, 1).to_pylist()[0]
-                learnt = np.repeat(~np.array(r["held_out"], bool), r["lengths"])
-                counts = np.bincount(unpacked(r["tokens"], r["n_tokens"], "u4")[learnt], minlength=r["n_words"] + 1)
-                counts[-1] = len(r["held_out"]) - sum(r["held_out"])
+                lengths = np.array(r["lengths"], np.int64) + 2
+                learnt = np.repeat(~np.array(r["held_out"], bool), lengths)
+                counts = np.bincount(unpacked(r["tokens"], lengths.sum(), "u4")[learnt], minlength=r["n_words"] + 2)[:-1]
                 yield pa.RecordBatch.from_pylist(requests(r["block"], COUNTS, by_word(r), [counts], WORD_BITS, parts), ARROW_ASKED)
 
     def count(b: Block, block: int, length: int) -> list[dict]:
         """Ask for what the next length needs."""
         return requests(block, COUNTS, b.keys(length), [np.append(b.learnt, b.learnt[b.seen <= 0])], bits, parts) if len(b.open) else []
 
-    def with_answers(known: DataFrame | None, rows: DataFrame, each: Callable[[dict, pa.Table], list[dict]], schema: str) -> StepTable:
+    def with_answers(known: DataFrame | None, rows: DataFrame, each: Callable[[dict, list[dict]], list[dict]], schema: str) -> StepTable:
         """Apply a function to each block, with what is known of it, and the answers to its requests. Half of the blocks are moved at a time."""
         def run(left: pa.Table, right: pa.Table) -> pa.Table:
             r = {k: v for part in left.to_pylist() for k, v in part.items() if v is not None}
-            return pa.Table.from_pylist(each(r, right), ARROW_ASKED if schema == ASKED else ARROW_SCORED)
+            return pa.Table.from_pylist(each(r, right.to_pylist()), ARROW_ASKED if schema == ASKED else ARROW_SCORED)
 
         state = blocks if known is None else blocks.unionByName(known.where("kind is null").drop(*ARROW_ASKED.names[1:]), allowMissingColumns=True)
         halves = [F.pmod(F.xxhash64("block"), F.lit(2)) == k for k in range(2)]
         first, second = (state.where(half).groupBy("block").cogroup(rows.where(half & (F.col("block") >= 0)).groupBy("block")).applyInArrow(run, schema) for half in halves)
-        return StepTable(first, job, second, by="kind")
+        return StepTable(first, job, second, by="kind", compact=False)
 
     counts = answered(blocks.mapInArrow(count_words, ASKED))
     summary = [unpacked(r["sums"][0], 2, "f8") for r in counts.rows.where("block = -1").select("sums").collect()]  # one row for each range
     total, vocabulary = np.sum(summary, axis=0) if summary else (0.0, 0.0)
 
-    def begin(r: dict, rows: pa.Table) -> list[dict]:
+    def begin(r: dict, rows: list[dict]) -> list[dict]:
         found = answers(rows, COUNTS, by_word(r), WORD_BITS)
         chance = (found + 0.5) / (total + 0.5 * (vocabulary + 1))
-        b = Block({**r, "chance": packed(chance.astype(np.float32)), "seen": packed(found.astype(np.int64))})
-        word, every = b.word[b.open], np.ones(len(b.open), bool)
-        return [{"block": r["block"], "n_known": b.by_text((found > 0)[word], every).astype(np.int64), "base_score": b.by_text(np.log10(chance)[word], every),
-                 "score": np.zeros(b.texts), "n_open": len(b.open), "chance": packed(chance.astype(np.float32)), "seen": packed(found.astype(np.int64))},
+        first = {"chance": packed(chance.astype(np.float32)), "seen": packed(found)}
+        b = Block({**r, **first})
+        known, logs = np.append(found > 0, False).astype(np.int64)[b.word], np.append(np.log10(chance), 0)[b.word]  # the start isn't counted
+        base = np.add.reduceat(logs, b.starts)
+        logs[b.open] = 0
+        return [{"block": r["block"], "n_known": np.add.reduceat(known, b.starts), "base_score": base, "score": np.add.reduceat(logs, b.starts), "n_open": len(b.open), **first},
                 *count(b, r["block"], 1)]
 
-    def test(length: int) -> Callable[[dict, pa.Table], list[dict]]:
-        def each(r: dict, rows: pa.Table) -> list[dict]:
+    def test(length: int) -> Callable[[dict, list[dict]], list[dict]]:
+        """Ask for the gains of contexts, and pass on the counts by token, so that they aren't looked up again."""
+        def each(r: dict, rows: list[dict]) -> list[dict]:
             if not r["n_open"]:
                 return []
             b = Block(r)
-            together, context, tested = counted(b, rows, length, bits)
-            others = np.maximum(together - 1, 0) / np.maximum(context - 1, 1)
-            gains = [np.where(b.learnt, np.log((1 - s) * others / b.chance + s), 0)[tested] for s in SHARES]
-            return requests(r["block"], GAINS, b.contexts(length, tested), gains, bits, parts)
+            found = answers(rows, COUNTS, b.keys(length), bits)
+            together, context, tested = counted(b, found)
+            others = np.maximum(together[tested] - 1, 0) / (context[tested] - 1) / b.chance[tested]
+            gains = [np.where(b.learnt[tested], np.log((1 - s) * others + s), 0) for s in SHARES]
+            return [{"block": r["block"], "kind": COUNTS, "part": 0, "n": len(found), "keys": b"", "sums": [packed(found)]},
+                    *requests(r["block"], GAINS, b.contexts(length, tested), gains, bits, parts)]
 
         return each
 
-    def extend(length: int) -> Callable[[dict, pa.Table], list[dict]]:
-        def each(r: dict, rows: pa.Table) -> list[dict]:
+    def extend(length: int) -> Callable[[dict, list[dict]], list[dict]]:
+        def each(r: dict, rows: list[dict]) -> list[dict]:
             scored = {k: r[k] for k in ("block", "n_known", "base_score", "score", "n_open")}
             if not r["n_open"]:
                 return [scored]
             b = Block(r)
-            together, context, tested = counted(b, rows, length, bits)
+            together, context, tested = counted(b, next(unpacked(row["sums"][0], row["n"], "i8") for row in rows if row["kind"] == COUNTS))
             gain = np.zeros(len(b.open))
             if tested.any():
                 gain[tested] = answers(rows, GAINS, b.contexts(length, tested), bits)
             retained = np.abs(gain) >= np.maximum(LEAST_GAIN, LEAST_EACH * context)
             share = np.where(retained, np.array(SHARES)[(gain < 0).astype(int)], 1.0)
             chance = (1 - share) * together / np.maximum(context, 1) + share * b.chance
-            # the next longer context ends with the token before, which was counted after its own context if it was open;
-            # if it occurs as often as this one, the same words follow both
-            counts = np.full(len(b.of), -1.0)
-            counts[b.open] = together
-            longer = counts[b.open - 1]
-            going = retained & (b.at[b.open] > length) & ((longer < 0) | (longer >= 2) & (longer < context))
-            score = np.array(r["score"]) + b.by_text(np.log10(chance), ~going)
+            # the next longer context ends with the token before, which was counted after its own context if it was open (at first, if it isn't
+            # open it follows a rare word, and so is rare there); if it occurs as often as this one, the same words follow both
+            longer = np.where(np.diff(b.open, prepend=-1) == 1, np.roll(together, 1), 0 if length == 1 else -1)
+            going = retained & (b.at > length) & ((longer < 0) | (longer >= 2) & (longer < context))
+            score = np.array(r["score"]) + np.bincount(b.of[~going], np.log10(chance[~going]), minlength=b.texts)
             return [{**scored, "score": score, **b.keep(going, chance, np.where(longer < 0, -context, longer))}, *count(b, r["block"], length + 1)]
 
         return each
@@ -311,10 +323,11 @@ def suffix_scores(df: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         counts = answered(state.rows.where("kind is not null"))
         state.remove(COUNTS)
         tests = with_answers(state.rows, counts.rows, test(length), ASKED)
-        gains = answered(tests.rows)
-        tests.remove()
-        longer = with_answers(state.rows, counts.rows.unionByName(gains.rows), extend(length), SCORED)
-        for replaced in (state, counts, gains):
+        counts.remove()
+        gains = answered(tests.rows.where(F.col("kind") == GAINS))
+        tests.remove(GAINS)
+        longer = with_answers(state.rows, tests.rows.where(F.col("kind") == COUNTS).unionByName(gains.rows), extend(length), SCORED)
+        for replaced in (state, tests, gains):
             replaced.remove()
         state = longer
     known = state.rows.where("kind is null").select("block", "n_known", "base_score", "score")

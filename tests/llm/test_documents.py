@@ -16,7 +16,7 @@ from cohortwise.llm.merged_transforms import drop_repeated_bytes, repeated_windo
 from cohortwise.llm.multiset_fingerprints import edited_neighbours, fingerprints, with_paragraphs, without_paragraphs
 from cohortwise.llm.patience_lines import drop_repeated_lines, longest_common_order
 from cohortwise.llm.positive_unlabelled import learn, score
-from cohortwise.llm.suffix_tree_scores import LEAST_EACH, LEAST_GAIN, SHARES, suffix_scores
+from cohortwise.llm.suffix_tree_scores import LEAST_EACH, LEAST_GAIN, SHARES, packed, suffix_scores, unpacked
 
 
 def sentence(rng, n):
@@ -219,6 +219,13 @@ def test_suffix_scores(copies):
     assert sum(r.score for r in got.values() if r.held_out) > sum(r.base_score for r in got.values() if r.held_out)
 
 
+def test_small_counts_take_few_bytes():
+    small = np.random.default_rng(3).integers(0, 200, 1000)
+    assert packed(small) == packed(small.astype(np.uint8))
+    for values in (small, np.array([-5, 200, 70_000]), np.array([2 ** 63], np.uint64), np.zeros(0, np.int64)):
+        assert unpacked(packed(values), len(values), values.dtype.str).tolist() == values.tolist()
+
+
 def test_suffix_scores_keep_only_the_last_tables(spark, tmp_path):
     before = spark.sparkContext.getCheckpointDir()
     spark.sparkContext.setCheckpointDir(str(tmp_path))
