@@ -79,12 +79,11 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = S
 
 
 def map_slices(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]], schema: str | StructType,
-               text: str = "text") -> DataFrame:
-    """Apply a function to bounded slices of df's rows; `make` builds it once in each task."""
+               text: str = "text", limit: int = SLICE_BYTES) -> DataFrame:
+    """Apply a function to slices of df's rows with about `limit` bytes of text; `make` builds it once in each task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        each = make()
-        for part in slices(batches, text):
-            yield each(part)
+        yield from map(make(), slices(batches, text, limit))
+        pa.default_memory_pool().release_unused()  # the process waits for other tasks, maybe for long
 
     return df.mapInArrow(run, schema)
 

@@ -13,6 +13,9 @@ from cohortwise.llm.stored import components, stored
 #: Hash values that a sketch retains, and how many in a row two sketches must share to be compared.
 RETAINED, RUN = 40, 3
 
+#: Text hashed at once. A slice's hashes take some 40 times its bytes.
+SLICE = 1 << 18
+
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashed word shingles of each text, in order, and how many each text has.
@@ -62,7 +65,7 @@ def sketches(df: DataFrame, width: int) -> DataFrame:
 
         return each
 
-    return map_slices(df, make, f"id {df.schema['id'].dataType.simpleString()}, n long, key binary, runs array<long>")
+    return map_slices(df, make, f"id {df.schema['id'].dataType.simpleString()}, n long, key binary, runs array<long>", limit=SLICE)
 
 
 def confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -86,7 +89,7 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int,
         return each
 
     kind = pairs.schema["a"].dataType.simpleString()
-    return map_slices(both, make, f"a {kind}, b {kind}", text="a_text")
+    return map_slices(both, make, f"a {kind}, b {kind}", text="a_text", limit=SLICE)
 
 
 def still_possible(members: DataFrame, texts: DataFrame, width: int, percent: int, job: str) -> DataFrame:
@@ -110,7 +113,7 @@ def still_possible(members: DataFrame, texts: DataFrame, width: int, percent: in
 
         return each
 
-    sets = stored(map_slices(texts.join(asked, "id", "left_semi"), make, f"id {texts.schema['id'].dataType.simpleString()}, shingles array<long>"), job)
+    sets = stored(map_slices(texts.join(asked, "id", "left_semi"), make, f"id {texts.schema['id'].dataType.simpleString()}, shingles array<long>", limit=SLICE), job)
     centres = sets.select(F.col("id").alias("centre"), F.col("shingles").alias("others"))
     # rows with the same id and different texts are told apart by the hash of their difference
     differences = (members.join(sets, "id").join(centres, "centre")
