@@ -6,16 +6,17 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortwise.llm.arrow_text import map_slices, slices, span_hash, words
+from cohortwise.llm.arrow_text import map_slices, span_hash, words
+from cohortwise.llm.stored import stored
 
 #: Features are words and how words begin and end, hashed into so many weights.
 WEIGHTS = 1 << 18
 AFFIX = 4
-#: The most texts of each kind that are fetched to learn from.
+#: About how many texts of each kind are learnt from.
 TOXIC_TEXTS, UNLABELLED_TEXTS = 2_500, 8_000
 
 
@@ -31,41 +32,32 @@ def features(texts: pa.Array, kept: np.ndarray | None = None) -> tuple[np.ndarra
     return both % WEIGHTS, np.bincount(both // WEIGHTS, minlength=len(texts))
 
 
-def learning_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """features() of many texts, a megabyte at a time."""
-    parts = [(found.astype(np.int32), counts) for b in slices([pa.record_batch({"text": texts})], limit=1 << 20) for found, counts in [features(b.column("text"))]]
-    return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
-
-
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def telling(positive: tuple[np.ndarray, np.ndarray], unlabelled: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Which features are clearly more common in positive texts: by a factor of 2 and 5 standard errors.
+def telling(p: Column, u: Column, n: int, m: int) -> Column:
+    """Whether a feature that p of n positive and u of m unlabelled texts have is clearly more common in positive ones: by a factor of 2 and 5 standard errors.
 
     Rare words that tell nothing would otherwise be learnt by heart.
     """
-    (p, n), (u, m) = ((np.bincount(found, minlength=WEIGHTS), len(counts)) for found, counts in (positive, unlabelled))
     both = (p + u + 1) / (n + m + 2)
-    error = np.sqrt(both * (1 - both) * (1 / n + 1 / m))
+    error = F.sqrt(both * (1 - both) * (1 / n + 1 / m))
     return (p / n > 2 * u / m) & (p / n - u / m > 5 * error)
 
 
-def train(positive: pa.Array, unlabelled: pa.Array, prior: float, steps: int = 400, rate: float = 0.05,
-          decay: float = 1e-3) -> np.ndarray:
+def train(sets: list[tuple[np.ndarray, np.ndarray, int]], prior: float, steps: int = 400, rate: float = 0.05, decay: float = 1e-3) -> np.ndarray:
     """Weights that minimise the non-negative positive-unlabelled risk of the logistic loss.
 
+    sets: for the positive and for the unlabelled texts, the features to learn from
+    that they have, the number of the text that has each, and how many texts there are.
     prior: the share of positive texts among the unlabelled. The risk of calling a
     negative text positive is that over all unlabelled texts less the positive
     ones' part in it. An estimate below zero means that the classifier has learnt
     the unlabelled texts by heart; it then counts as zero.
     """
-    sets = [learning_features(positive), learning_features(unlabelled)]
-    kept = telling(*sets)
-    columns = np.append(np.flatnonzero(kept), WEIGHTS)
-    sets = [(np.searchsorted(columns, found[kept[found]]), np.repeat(np.arange(len(counts)), counts)[kept[found]], len(counts))
-            for found, counts in sets]
+    columns = np.append(np.unique(np.concatenate([found for found, _, _ in sets])), WEIGHTS)
+    sets = [(np.searchsorted(columns, found), rows, n) for found, rows, n in sets]
     weights, mean, spread = (np.zeros(len(columns)) for _ in range(3))
     for step in range(1, steps + 1):
         p, u = (sigmoid(np.bincount(rows, weights[found], minlength=n) + weights[-1]) for found, rows, n in sets)
@@ -85,13 +77,24 @@ def train(positive: pa.Array, unlabelled: pa.Array, prior: float, steps: int = 4
     return out
 
 
+def _listed() -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    """A task's function that puts the list of its features, `found`, in place of each text."""
+    def each(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found, counts = features(batch.column("text"))
+        lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(found, pa.int32()))
+        return pa.record_batch({"row": batch.column("row"), "toxic": batch.column("toxic"), "drawn": batch.column("drawn"), "found": lists})
+
+    return each
+
+
 def learn(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
           toxic_texts: int = TOXIC_TEXTS, unlabelled_texts: int = UNLABELLED_TEXTS) -> np.ndarray:
     """Train a classifier on a bounded sample of df's texts.
 
     labels: id_col and label_col, 1 for toxic and 0 for not; only the toxic rows'
     texts are used as labelled. The share of toxic rows stands for that of all
-    texts. About so many texts of each kind are fetched, chosen by their id's hash.
+    texts. About so many texts of each kind are learnt from, chosen by their id's hash.
+    Tasks find their features; only those that tell something are fetched.
     Without a toxic text the weights are zero, but for a bias that scores every text as 0.
     """
     never = np.zeros(WEIGHTS + 1)
@@ -106,12 +109,22 @@ def learn(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     rows = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     share = int(1e6 * unlabelled_texts / max(1, rows.count()))
     # chosen has 2 * toxic_texts rows at most
-    sample = (rows.join(F.broadcast(chosen), "id", "left").where(F.col("toxic") | (drawn < share)).select("text", "toxic", (drawn < share).alias("drawn"))
-              .limit(4 * (toxic_texts + unlabelled_texts)).toArrow())
-    positive, unlabelled = (sample.filter(sample[c].fill_null(False))["text"].combine_chunks() for c in ("toxic", "drawn"))
-    if not len(positive) or not len(unlabelled):
+    texts = (rows.join(F.broadcast(chosen), "id", "left").withColumns({"toxic": F.coalesce("toxic", F.lit(False)), "drawn": drawn < share}).where("toxic or drawn")
+             .select(F.monotonically_increasing_id().alias("row"), "text", "toxic", "drawn"))
+    sample = stored(map_slices(texts, _listed, "row long, toxic boolean, drawn boolean, found array<int>").limit(4 * (toxic_texts + unlabelled_texts)), "toxicity")
+    sizes = sample.agg(F.count_if("toxic"), F.count_if("drawn")).first()
+    if not all(sizes):
         return never
-    return train(positive, unlabelled, float(prior))
+    held = sample.select("row", "toxic", "drawn", F.explode("found").alias("feature"))
+    kept = (held.groupBy("feature").agg(F.count_if("toxic").alias("p"), F.count_if("drawn").alias("u"))
+            .where(telling(F.col("p"), F.col("u"), *sizes)).select("feature"))
+    # a text has few of the features that tell something
+    pairs = held.join(F.broadcast(kept), "feature").toArrow().sort_by([("row", "ascending"), ("feature", "ascending")])
+    sets = []
+    for kind, n in zip(("toxic", "drawn"), sizes):
+        own = pairs.filter(pairs[kind])
+        sets.append((own["feature"].to_numpy(), np.unique(own["row"].to_numpy(), return_inverse=True)[1], n))
+    return train(sets, float(prior))
 
 
 def scorer(weights: np.ndarray) -> Callable[[], Callable[[pa.Array], np.ndarray]]:

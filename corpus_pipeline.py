@@ -39,7 +39,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     groups = stored(bottom_k_groups.near_duplicates(docs), "near_duplicates")
     gone = groups.where("not kept").select("doc_id")
     repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    asked = possibly_in(docs, gone.unionByName(repeated), "doc_id")
+    concerned = stored(gone.unionByName(repeated), "near_duplicates")
+    asked = possibly_in(docs, concerned, "doc_id", concerned.count())
     rest = asked.where("possible").join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
     return asked.where("not possible").select(docs.columns).unionByName(rest.select(docs.columns))
 

@@ -260,6 +260,17 @@ def test_toxicity_on_held_out_texts(spark, odd_documents):
     assert score(df, learn(df, df.where("toxic = 0"))).where("score > 0").isEmpty()
 
 
+def test_learning_toxicity_fetches_no_texts(spark, monkeypatch):
+    """The insults are made up."""
+    rng = random.Random(4)
+    rows = [(k, sentence(rng, 100) + (" you zork" if k % 5 == 0 else ""), int(k % 5 == 0)) for k in range(1000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    fetched, fetch = [], type(df).toArrow
+    monkeypatch.setattr(type(df), "toArrow", lambda self: fetched.append(fetch(self)) or fetched[-1])
+    assert np.count_nonzero(learn(df, df)) > 1
+    assert 0 < sum(t.nbytes for t in fetched) < sum(len(t) for _, t, _ in rows) / 10
+
+
 def test_no_documents(no_documents):
     assert not near_duplicates(no_documents).collect()
     assert not drop_repeated_bytes(no_documents).collect()

@@ -3,7 +3,7 @@
 import random
 
 import corpus_pipeline
-from cohortwise.llm.stored import stored
+from cohortwise.llm.stored import possibly_in, stored
 
 from .test_documents import sentence
 
@@ -43,3 +43,11 @@ def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert not corpus_pipeline.run(spark, str(tmp_path)).collect()
+
+
+def test_few_ids_are_found_with_a_small_bitmap(spark):
+    df = spark.range(20_000)
+    ids = df.where("id % 1000 = 7")
+    asked = possibly_in(df, ids, n_ids=20)
+    assert asked.where("id % 1000 = 7 and not possible").isEmpty()
+    assert asked.where("possible").count() < 200
